@@ -76,7 +76,8 @@ def queue_latency_percentiles(log: DataFrame, accuracy: int = 10000) -> DataFram
     msgs = _per_message(log).where(F.col("produced_at").isNotNull()
                                    & F.col("first_consumed_at").isNotNull())
     latency = (F.unix_micros(F.col("first_consumed_at")) - F.unix_micros(F.col("produced_at"))) / 1e6
-    q = msgs.select("topic", F.to_date("produced_at").alias("day"), latency.alias("latency_s"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("produced_at") / 86_400_000_000).cast("int"))
+    q = msgs.select("topic", day.alias("day"), latency.alias("latency_s"))
     pct = F.percentile_approx("latency_s", [0.5, 0.95, 0.99], accuracy)
     return (q.groupBy("topic", "day")
              .agg(F.count("*").alias("n_messages"), pct.alias("p"))

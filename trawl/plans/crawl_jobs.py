@@ -166,3 +166,113 @@ def url_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_urls_per_host(spark: SparkSession, folder: str) -> DataFrame:
     return frontier.approx_distinct_per_host(queue_urls(spark, folder))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+READ_URL_QUEUE_SQL = """
+SELECT key, value, topic, queue_partition, queue_offset, enqueued_at FROM url_queue
+"""
+
+DECODE_URL_MESSAGES_SQL = """
+SELECT queue_partition, queue_offset, decode(value) AS source_url
+FROM url_queue
+WHERE value IS NOT NULL AND try(decode(value)) IS NOT NULL
+"""
+
+CLASSIFY_RESPONSES_SQL = """
+SELECT fetch_id,
+       CASE WHEN http_status_code IS NULL THEN 'FetchError'
+            WHEN http_status_code BETWEEN 200 AND 299 THEN 'Success'
+            ELSE 'HttpError' END AS status,
+       http_status_code,
+       CASE WHEN http_status_code IS NULL THEN 'Request error: ' || coalesce(error, '') END AS error,
+       CASE WHEN http_status_code BETWEEN 200 AND 299 THEN coalesce(body, '') END AS content
+FROM fetch_snapshot
+"""
+
+# Decoded result messages with the wire format's type rules.
+DECODE_RESULTS_SQL = """
+WITH texts AS (
+  SELECT queue_partition, queue_offset, enqueued_at, try(decode(value)) AS txt FROM result_queue),
+parsed AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN txt::JSON END AS v FROM texts),
+checked AS (
+  SELECT *,
+    json_type(v) = 'OBJECT'
+    AND json_type(v, '$.source_url') IS NOT DISTINCT FROM 'VARCHAR'
+    AND (
+      (json_type(v, '$.status') = 'VARCHAR' AND v ->> '$.status' = 'Success')
+      OR (json_type(v, '$.status') = 'OBJECT' AND len(json_keys(v, '$.status')) = 1
+          AND json_keys(v, '$.status')[1] = 'HttpError'
+          AND json_type(v, '$.status.HttpError') IN ('UBIGINT', 'BIGINT')
+          AND try_cast(v ->> '$.status.HttpError' AS BIGINT) BETWEEN 0 AND 65535)
+      OR (json_type(v, '$.status') = 'OBJECT' AND len(json_keys(v, '$.status')) = 1
+          AND json_keys(v, '$.status')[1] = 'FetchError'
+          AND json_type(v, '$.status.FetchError') = 'VARCHAR'))
+    AND (json_type(v, '$.content') IS NULL OR json_type(v, '$.content') IN ('NULL', 'VARCHAR'))
+    AND json_type(v, '$.discovered_urls') IS NOT DISTINCT FROM 'ARRAY'
+    AND coalesce(list_bool_and(list_transform(json_extract(v, '$.discovered_urls[*]'),
+                                              lambda x: json_type(x) = 'VARCHAR')), true)
+    AS valid
+  FROM parsed)
+SELECT queue_partition, queue_offset, enqueued_at,
+       CASE WHEN valid THEN v ->> '$.source_url' END AS source_url,
+       CASE WHEN valid THEN CASE WHEN json_type(v, '$.status') = 'VARCHAR' THEN 'Success'
+                                 WHEN json_keys(v, '$.status')[1] = 'HttpError' THEN 'HttpError'
+                                 ELSE 'FetchError' END END AS status,
+       CASE WHEN valid AND json_keys(v, '$.status')[1] = 'HttpError'
+            THEN (v ->> '$.status.HttpError')::INTEGER END AS http_status_code,
+       CASE WHEN valid AND json_keys(v, '$.status')[1] = 'FetchError'
+            THEN v ->> '$.status.FetchError' END AS error,
+       CASE WHEN valid THEN v ->> '$.content' END AS content,
+       CASE WHEN valid THEN json_extract_string(v, '$.discovered_urls[*]') END AS discovered_urls,
+       CASE WHEN NOT coalesce(valid, false) THEN txt END AS corrupt
+FROM checked
+"""
+
+_PAGE_UPSERT_SQL = """
+WITH decoded AS ({decoded}),
+changes AS (
+  SELECT source_url,
+         CASE WHEN status = 'Success' THEN content END AS content,
+         CASE WHEN status = 'Success' THEN 200
+              WHEN status = 'HttpError' THEN http_status_code END AS http_status_code,
+         enqueued_at AS fetched_at, queue_offset AS seq, 1 AS is_change, queue_partition
+  FROM decoded WHERE corrupt IS NULL AND status IS NOT NULL {change_filter}),
+current_rows AS (
+  SELECT source_url, content, http_status_code, fetched_at, seq, 0 AS is_change,
+         -1 AS queue_partition
+  FROM crawled_pages {current_filter}),
+all_rows AS (SELECT * FROM changes UNION ALL SELECT * FROM current_rows)
+SELECT source_url, content, http_status_code, fetched_at, seq
+FROM all_rows
+QUALIFY row_number() OVER (PARTITION BY source_url
+                           ORDER BY fetched_at DESC, seq DESC, is_change DESC,
+                                    queue_partition DESC) = 1
+"""
+
+UPSERT_PAGES_SQL = _PAGE_UPSERT_SQL.format(decoded=DECODE_RESULTS_SQL, change_filter="",
+                                           current_filter="")
+
+PAGE_TABLE_AS_OF_SQL = _PAGE_UPSERT_SQL.format(
+    decoded=DECODE_RESULTS_SQL,
+    change_filter="AND enqueued_at < TIMESTAMPTZ '2026-03-08 00:00:00+00'",
+    current_filter="WHERE fetched_at < TIMESTAMPTZ '2026-03-08 00:00:00+00'")
+
+STORE_CONTENT_SQL = """
+SELECT sha256(source_url) AS content_key, source_url, content
+FROM crawled_pages WHERE content IS NOT NULL
+"""
+
+FILTER_UNSEEN_CONTENT_SQL = """
+WITH pages AS (
+  SELECT fetch_id, url, fetched_at, sha256(coalesce(body, '')) AS content_sha256
+  FROM fetch_snapshot WHERE http_status_code BETWEEN 200 AND 299),
+fresh AS (
+  SELECT * FROM pages
+  WHERE content_sha256 NOT IN (SELECT content_sha256 FROM seen_urls
+                               WHERE content_sha256 IS NOT NULL))
+SELECT fetch_id, url, content_sha256 FROM fresh
+QUALIFY row_number() OVER (PARTITION BY content_sha256 ORDER BY fetched_at, fetch_id) = 1
+"""
