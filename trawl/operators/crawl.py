@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trawl.session import materialize
 from trawl.functions import html_columns, markup, urls, weburl
 
 NOT_IN_SNAPSHOT = "Request error: not in snapshot"
@@ -235,7 +236,7 @@ def fetch_live(urls_df: DataFrame,
         targets = targets.repartition("host")
     responses = targets.sortWithinPartitions("host", "url").select("url").mapInPandas(
         fetcher, FETCH_SCHEMA)
-    responses = responses.checkpoint(eager=True)
+    responses = materialize(responses)
     snapshot_like = responses.select(
         F.lit(0).cast("long").alias("fetch_id"), "url",
         F.lit(None).cast("timestamp").alias("fetched_at"),

@@ -14,19 +14,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trawl.session import materialize
 from trawl.functions import urls
 from trawl.operators import crawl, wire
 
 
-def newest_results(decoded: DataFrame) -> DataFrame:
+def newest_results(decoded: DataFrame, with_content: bool = True) -> DataFrame:
     """Per normalized source URL, its newest valid result.
 
     Newest is greatest ``(enqueued_at, queue_offset, queue_partition)``.
     Returns ``url``, ``host``, ``status``, ``content``, ``discovered_urls``,
-    ``enqueued_at``; rows whose source URL does not parse are ignored.
+    ``enqueued_at``; rows whose source URL does not parse are ignored.  Without
+    ``with_content`` the bodies are left out before the shuffle (``content``
+    is NULL), which is all the link graph needs.
     """
     valid = crawl.normalize_urls(wire.valid_results(decoded), "source_url").where(
         F.col("url").isNotNull())
+    if not with_content:
+        valid = valid.withColumn("content", F.lit(None).cast("string"))
     row = F.struct("status", "content", "discovered_urls", "enqueued_at", "host")
     order = F.struct("enqueued_at", "queue_offset", "queue_partition")
     best = valid.groupBy("url").agg(F.max_by(row, order).alias("r"))
@@ -36,7 +41,7 @@ def newest_results(decoded: DataFrame) -> DataFrame:
 
 def success_sources(decoded: DataFrame) -> DataFrame:
     """Pages whose newest valid result is a success (with or without links)."""
-    return newest_results(decoded).where(F.col("status") == "Success")
+    return newest_results(decoded, with_content=False).where(F.col("status") == "Success")
 
 
 def link_graph(sources: DataFrame) -> DataFrame:
@@ -73,7 +78,7 @@ def host_link_graph(edges: DataFrame) -> DataFrame:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trawl.operators import graph
 from trawl.plans.common import decoded_results, edges_of, table
-from trawl.session import work_path
+from trawl.session import materialize, work_path
 
 
 def _edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +35,7 @@ def host_outlink_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_authority(spark: SparkSession, folder: str, iterations: int = 10,
                    tol: float | None = None) -> tuple[DataFrame, int]:
-    edges = _edges(spark, folder).checkpoint(eager=True)
+    edges = materialize(_edges(spark, folder))
     return graph.pagerank(graph.graph_nodes(edges), edges, 0.85, iterations, tol)
 
 
@@ -51,8 +51,8 @@ def pagerank_until_converged(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def host_pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    hosts = graph.host_link_graph(_edges(spark, folder)).select(
-        F.col("src_host").alias("src"), F.col("dst_host").alias("dst")).checkpoint(eager=True)
+    hosts = materialize(graph.host_link_graph(_edges(spark, folder)).select(
+        F.col("src_host").alias("src"), F.col("dst_host").alias("dst")))
     ranks, _ = graph.pagerank(graph.graph_nodes(hosts), hosts, 0.85, 20)
     return ranks.select(F.col("id").alias("host"), "authority")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trawl.operators import graph, index, search
 from trawl.operators.index import Index
 from trawl.plans.common import crawled_documents, decoded_results, document_index, edges_of, table
-from trawl.session import work_path
+from trawl.session import materialize, work_path
 
 # Test queries for ranking the shared document corpus, by query_id.
 CORPUS_QUERIES = [(1, "thing attion erble"), (2, "Thing THING"), (3, "für"),
@@ -25,7 +25,7 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
 
 def _materialized_docs(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with parsed text, checkpointed so the HTML pass runs once."""
-    return _docs(spark, folder).checkpoint(eager=True)
+    return materialize(_docs(spark, folder))
 
 
 def extract_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,9 +98,10 @@ def _result_versions(spark: SparkSession, folder: str) -> DataFrame:
 def merge_indexes(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the page-table segment with the result-topic segment and write
     the merged statistics; return the merged postings."""
-    older = index.build_index(_page_versions(spark, folder), index.indexed_text(), "doc_id",
-                              segment=0, version_ts="fetched_at", tombstone=F.col("dead"))
-    newer = index.build_index(_result_versions(spark, folder), index.indexed_text(), "doc_id",
+    older = index.build_index(materialize(_page_versions(spark, folder)), index.indexed_text(),
+                              "doc_id", segment=0, version_ts="fetched_at", tombstone=F.col("dead"))
+    newer = index.build_index(materialize(_result_versions(spark, folder)), index.indexed_text(),
+                              "doc_id",
                               segment=1, version_ts="fetched_at", tombstone=F.col("dead"))
     merged = index.merge_indexes(older, newer)
     root = work_path(spark, "merged_index")
@@ -109,7 +110,7 @@ def merge_indexes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _authority(spark: SparkSession, folder: str) -> DataFrame:
-    edges = edges_of(decoded_results(spark, folder)).checkpoint(eager=True)
+    edges = materialize(edges_of(decoded_results(spark, folder)))
     ranks, _ = graph.pagerank(graph.graph_nodes(edges), edges, 0.85, 10)
     return ranks.select(F.col("id").alias("doc_id"), "authority")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,3 +54,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return "/".join([checkpoint_root(spark), "trawl", *parts, uuid.uuid4().hex])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut ``df``'s lineage with a reliable checkpoint, computing it once.
+
+    The rows are persisted while the checkpoint is written (a checkpoint of
+    an unpersisted plan computes it twice), then the cache is released; the
+    returned DataFrame reads the checkpoint files in the cluster's
+    checkpoint folder, so losing an executor does not recompute the inputs.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

@@ -21,9 +21,24 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with its fixed schema."""
+    """Read ``<folder>/<name>.parquet`` with its fixed schema, spread over
+    the cluster when the files give fewer splits than there are cores."""
     schema = schema or schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+    return spread(spark.read.schema(schema).parquet(table_path(folder, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if it has fewer splits.
+
+    A table stored as one large row group reads as a single split, which
+    would leave every per-row step before the first shuffle to one task.
+    Inputs that already have enough splits are returned unchanged, so large
+    tables are never reshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
@@ -85,4 +100,4 @@ def read_messages(spark: SparkSession, source: str, *, format: str = "parquet",
         folder, _, file_name = source.rstrip("/").rpartition("/")
         name = file_name[: -len(".parquet")] if file_name.endswith(".parquet") else file_name
         return stream_table(spark, folder, name, schemas.MESSAGE, max_per_trigger)
-    return spark.read.schema(schemas.MESSAGE).options(**options).parquet(source)
+    return spread(spark.read.schema(schemas.MESSAGE).options(**options).parquet(source))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trawl.operators import crawl, wire
-from trawl.session import work_path
+from trawl.session import materialize, work_path
 from trawl.sources.tables import read_messages, read_table, table_path
 from trawl.streaming.runner import run_available
 
@@ -21,7 +21,7 @@ def crawl_queue_stream(spark: SparkSession, folder: str, root: str | None = None
     duplicates.  Returns the published results.
     """
     root = root or work_path(spark, "crawl_queue_stream")
-    archive = crawl.archive_index(read_table(spark, folder, "fetch_snapshot")).checkpoint(eager=True)
+    archive = materialize(crawl.archive_index(read_table(spark, folder, "fetch_snapshot")))
     messages = read_messages(spark, table_path(folder, "url_queue"), streaming=True,
                              max_per_trigger=max_files_per_trigger)
     results = crawl.crawl_pages(messages, archive=archive)

@@ -11,12 +11,11 @@ from trawl.sources.tables import read_messages, table_path
 from trawl.streaming.runner import read_head, run_available, write_version
 
 
-def batch_segment(batch: DataFrame, segment: int) -> index.Index:
-    """Index one micro-batch of result messages as a segment.
+def batch_documents(batch: DataFrame) -> DataFrame:
+    """Document versions of one micro-batch of result messages.
 
     Per normalized URL the batch's newest valid result counts; a failure or a
-    success without content is a tombstone.  Versions are ordered by message
-    time and offset, so a late message never replaces a newer one.
+    success without content is a tombstone (``dead``).
     """
     valid = crawl.normalize_urls(wire.valid_results(wire.decode_results(batch)), "source_url")
     valid = valid.where(F.col("url").isNotNull())
@@ -26,7 +25,12 @@ def batch_segment(batch: DataFrame, segment: int) -> index.Index:
     rows = newest.select(F.col("url").alias("doc_id"), "r.*")
     alive = (F.col("status") == "Success") & F.col("content").isNotNull()
     rows = rows.withColumn("dead", ~alive).withColumn("page", F.when(alive, F.col("content")))
-    docs = index.extract_text(rows, "page")
+    return index.extract_text(rows, "page")
+
+
+def batch_segment(docs: DataFrame, segment: int) -> index.Index:
+    """Index a batch's document versions as a segment.  Versions are ordered
+    by message time and offset, so a late message never replaces a newer one."""
     return index.build_index(docs, index.indexed_text(), "doc_id", segment=segment,
                              version_ts="enqueued_at", version_seq="queue_offset",
                              tombstone=F.col("dead"))
@@ -58,7 +62,9 @@ def index_results_stream(spark: SparkSession, folder: str, root: str | None = No
     root = root or work_path(spark, "index_results_stream")
 
     def add_segment(batch: DataFrame, batch_id: int) -> None:
-        _write_segment(batch_segment(batch, batch_id), f"{root}/segments/s{batch_id:012d}")
+        docs = batch_documents(batch).persist()
+        _write_segment(batch_segment(docs, batch_id), f"{root}/segments/s{batch_id:012d}")
+        docs.unpersist()
         merged = index.merge_indexes(_read_segments(spark, root, batch_id))
         write_version(merged.postings, f"{root}/merged/postings", batch_id)
         write_version(merged.term_stats, f"{root}/merged/term_stats", batch_id)
