@@ -93,6 +93,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     is the rank held by nodes without out-edges.  Stops after ``iterations``
     steps or, with ``tol``, once the L1 change is below it.  Returns the
     ``(id, authority)`` table and the number of steps applied.
+
+    Edges are hash-partitioned by source and the node table by id, both kept
+    persisted, so the edge-rank join needs no exchange and each step shuffles
+    only the combined per-destination sums.  Every ``checkpoint_every`` steps
+    the ranks are checkpointed to bound lineage; a lost cached block is
+    recomputed from the last checkpoint.
     """
     spark = nodes.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -100,19 +106,19 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     clean = (edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
                   .join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
                   .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
-    edges_by_src = _checkpoint(clean.repartition(n_parts, "src"))
+    edges_by_src = materialize(clean).repartition(n_parts, "src").persist()
     out_deg = edges_by_src.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("out"))
-    base = _checkpoint(
-        ids.join(out_deg, "id", "left")
-           .select("id", F.coalesce("out", F.lit(0)).alias("out"))
-           .repartition(n_parts, "id"))
+    base = (materialize(ids.join(out_deg, "id", "left")
+                           .select("id", F.coalesce("out", F.lit(0)).alias("out")))
+            .repartition(n_parts, "id").persist())
     n = base.count()
     if n == 0:
+        edges_by_src.unpersist()
+        base.unpersist()
         return spark.createDataFrame([], "id string, authority double"), 0
-    ranks = base.withColumn("rank", F.lit(1.0 / n))
+    ranks = base.withColumn("rank", F.lit(1.0 / n)).persist()
     dangling = ranks.where(F.col("out") == 0).agg(F.sum("rank")).first()[0] or 0.0
     steps = 0
-    previous = None
     while steps < iterations:
         contrib = (edges_by_src.join(ranks.select(F.col("id").alias("src"), "rank", "out"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") / F.col("out")).alias("c")))
@@ -123,21 +129,26 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                            .alias("rank")))
         steps += 1
         if steps % checkpoint_every == 0:
-            new = _checkpoint(new)
+            new = materialize(new).repartition(n_parts, "id")
+        new = new.persist()
+        if tol is None:
+            stats = new.agg(F.sum(F.when(F.col("out") == 0, F.col("rank"))).alias("d"),
+                            F.lit(None).alias("l1")).first()
         else:
-            new = new.cache()
-        stats = (new.join(ranks.select("id", F.col("rank").alias("old")), "id")
-                    .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("l1"),
-                         F.sum(F.when(F.col("out") == 0, F.col("rank"))).alias("d"))
-                    .first())
-        if previous is not None:
-            previous.unpersist()
-        previous = ranks
+            stats = (new.join(ranks.select("id", F.col("rank").alias("old")), "id")
+                        .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("l1"),
+                             F.sum(F.when(F.col("out") == 0, F.col("rank"))).alias("d"))
+                        .first())
+        ranks.unpersist()
         ranks = new
         dangling = stats["d"] or 0.0
         if tol is not None and stats["l1"] < tol:
             break
-    return ranks.select("id", F.col("rank").alias("authority")), steps
+    result = materialize(ranks.select("id", F.col("rank").alias("authority")))
+    ranks.unpersist()
+    edges_by_src.unpersist()
+    base.unpersist()
+    return result, steps
 
 
 def graph_nodes(edges: DataFrame) -> DataFrame:
