@@ -92,8 +92,10 @@ def queue_key_skew(log: DataFrame) -> DataFrame:
     produced = distinct_events(log).where(F.col("kind") == "produced")
     per_key = produced.groupBy("topic", "msg_key").agg(
         F.count("*").alias("n_messages"), F.sum("n_bytes").cast("long").alias("n_bytes"))
-    total = Window.partitionBy("topic")
-    return per_key.withColumn("share", F.col("n_messages") / F.sum("n_messages").over(total))
+    totals = produced.groupBy("topic").agg(F.count("*").alias("__total"))
+    return (per_key.join(totals, "topic")
+                   .withColumn("share", F.col("n_messages") / F.col("__total"))
+                   .drop("__total"))
 
 
 def redelivered_messages(log: DataFrame) -> DataFrame:
