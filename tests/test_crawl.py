@@ -105,3 +105,20 @@ def test_malformed_results_are_corrupt(spark):
     assert all(got[i].corrupt is not None and got[i].status is None for i in range(8))
     assert got[8].corrupt is None and got[8].status == "HttpError" and got[8].http_status_code == 503
     assert got[8].content is None
+
+
+def test_live_fetch_with_a_fetch_function(spark):
+    # Made-up pages served by a fake fetch function instead of the network.
+    site = {"https://a.test/": (200, '<a href="/b">b</a>', None),
+            "https://a.test/b": (503, "busy", None)}
+
+    def fetch_one(url):
+        if url not in site:
+            raise ConnectionError("connection refused")
+        return site[url]
+
+    msgs = _messages(spark, [b"https://a.test/", b"HTTPS://A.TEST/b", b"https://c.test/"])
+    out = {r.source_url: r for r in crawl.crawl_pages(msgs, fetcher=crawl.paced(fetch_one)).collect()}
+    assert out["https://a.test/"].discovered_urls == ["https://a.test/b"]
+    assert out["HTTPS://A.TEST/b"].status == "HttpError"
+    assert out["https://c.test/"].error == "Request error: connection refused"

@@ -217,26 +217,54 @@ def crawl_pages(messages: DataFrame, snapshot: DataFrame | None = None,
 FETCH_SCHEMA = "url string, http_status_code int, body string, error string"
 
 
+def paced(fetch_one: Callable[[str], tuple[int | None, str | None, str | None]]
+          ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Turn ``fetch_one(url) -> (status, body, error)`` into a batch fetcher.
+
+    Within a task, URLs are fetched in order of ``offset_s`` and none starts
+    before its offset (seconds from the task's start), so the spacing that
+    ``limit_per_host`` assigned to a host is kept.  A raised exception
+    becomes a transport error for that URL; there is no retry.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import time
+        start = time.monotonic()
+        for batch in batches:
+            if "offset_s" in batch.columns:
+                batch = batch.sort_values("offset_s", kind="stable")
+            rows = []
+            for row in batch.itertuples(index=False):
+                wait = float(getattr(row, "offset_s", 0.0) or 0.0) - (time.monotonic() - start)
+                if wait > 0:
+                    time.sleep(wait)
+                try:
+                    code, body, error = fetch_one(row.url)
+                except Exception as exc:
+                    code, body, error = None, None, str(exc) or type(exc).__name__
+                rows.append((row.url, code, body, error))
+            yield pd.DataFrame(rows, columns=["url", "http_status_code", "body", "error"])
+    return run
+
+
 def fetch_live(urls_df: DataFrame,
                fetcher: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
                partitions: int | None = None) -> DataFrame:
     """Fetch distinct URLs with a caller-supplied function on the executors.
 
-    ``fetcher`` receives batches with ``url`` (and ``offset_s`` when present)
-    and yields batches of ``url, http_status_code, body, error`` (error NULL on
-    success); it should open one client per call and honour ``offset_s``.
-    URLs are grouped by host so one task talks to one host at a time.  The
-    fetched responses are joined back to every input row like the archive.
-    Fetching has side effects, so the responses are materialized before use.
+    ``fetcher`` receives batches with ``url`` (and ``offset_s`` when the
+    input has it, as from ``limit_per_host``) and yields batches of ``url,
+    http_status_code, body, error`` (error NULL on success); ``paced`` builds
+    one from a per-URL function.  URLs are grouped by host so one task talks
+    to one host at a time.  Fetching has side effects, so the responses are
+    materialized once (a task retry refetches only that task's URLs) and then
+    joined back to every input row like the archive.
     """
-    targets = urls_df.where(F.col("url").isNotNull()).select("url", "host").distinct()
-    if partitions:
-        targets = targets.repartition(partitions, "host")
-    else:
-        targets = targets.repartition("host")
-    responses = targets.sortWithinPartitions("host", "url").select("url").mapInPandas(
-        fetcher, FETCH_SCHEMA)
-    responses = materialize(responses)
+    cols = ["url", "host"] + (["offset_s"] if "offset_s" in urls_df.columns else [])
+    targets = urls_df.where(F.col("url").isNotNull()).select(*cols).dropDuplicates(["url"])
+    targets = targets.repartition(partitions, "host") if partitions else targets.repartition("host")
+    order = ["host"] + (["offset_s"] if "offset_s" in cols else []) + ["url"]
+    feed = targets.sortWithinPartitions(*order).select(*[c for c in cols if c != "host"])
+    responses = materialize(feed.mapInPandas(fetcher, FETCH_SCHEMA))
     snapshot_like = responses.select(
         F.lit(0).cast("long").alias("fetch_id"), "url",
         F.lit(None).cast("timestamp").alias("fetched_at"),
