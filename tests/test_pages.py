@@ -45,3 +45,28 @@ def test_content_store_round_trip(spark, scratch):
     back = pages.read_content(spark, f"{scratch}/store", rows.where("content_key is not null"))
     assert sorted((r.source_url, r.content) for r in back.collect()) == [
         ("https://a.test/", "body a"), ("https://b.test/", "")]
+
+
+def test_content_changes_with_a_hot_url_matches_brute_force(spark):
+    import random
+    random.seed(3)
+    rows = []
+    for i in range(400):
+        url = "https://hot.test/" if i % 4 else f"https://c{i % 7}.test/"
+        code = random.choice([200, 200, 200, 404, None])
+        body = random.choice(["a", "b", "a"]) if code == 200 else None
+        rows.append((i, url, T0 + dt.timedelta(minutes=random.randint(0, 50)), code, None, body,
+                     "timeout" if code is None else None))
+    snap = spark.createDataFrame(rows, schemas.FETCH_SNAPSHOT)
+    got = sorted(map(tuple, pages.content_changes(snap, partitions=7).collect()))
+    status = lambda c: "FetchError" if c is None else ("Success" if 200 <= c < 300 else "HttpError")
+    want = []
+    by_url = {}
+    for r in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        by_url.setdefault(r[1], []).append(r)
+    for url, rs in by_url.items():
+        for prev, cur in zip(rs, rs[1:]):
+            s, ps = status(cur[3]), status(prev[3])
+            changed = (cur[5] != prev[5]) if s == ps == "Success" else None
+            want.append((url, cur[0], prev[0], s, ps, changed))
+    assert got == sorted(want)
