@@ -56,7 +56,8 @@ def link_graph(sources: DataFrame) -> DataFrame:
 
 def host_of(url_col: str) -> F.Column:
     """Host of a normalized http(s) URL (lower case, no port)."""
-    return F.regexp_extract(F.col(url_col), r"^[a-z][a-z0-9+.\-]*://([^/?#:]*|\[[^\]]*\])", 1)
+    return F.regexp_extract(
+        F.col(url_col), r"^[a-z][a-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)", 1)
 
 
 def link_degrees(edges: DataFrame) -> DataFrame:

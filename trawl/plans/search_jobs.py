@@ -37,8 +37,14 @@ def tokenize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def built_index(spark: SparkSession, folder: str) -> tuple[DataFrame, Index]:
+    """Parsed documents and their index, each table computed once."""
     docs = _materialized_docs(spark, folder)
-    return docs, document_index(docs)
+    ix = document_index(docs)
+    postings = materialize(ix.postings)
+    return docs, Index(postings, materialize(ix.doc_stats), materialize(ix.doc_terms),
+                       materialize(postings.groupBy("term").agg(
+                           F.count("*").alias("df"), F.sum("tf").cast("long").alias("cf"))),
+                       ix.corpus_stats)
 
 
 def build_search_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trawl.operators import crawl, wire
 from trawl.session import materialize, work_path
+from trawl.sources.sinks import stream_messages
 from trawl.sources.tables import read_messages, read_table, table_path
 from trawl.streaming.runner import run_available
 
 
 def crawl_queue_stream(spark: SparkSession, folder: str, root: str | None = None,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int = 1, kafka_servers: str | None = None,
+                       results_topic: str = "crawl-results") -> DataFrame:
     """Crawl the URL queue as a stream and publish keyed JSON results.
 
     The archive is reduced to one row per URL once and joined to every
     micro-batch.  Results go to a file sink whose commit log makes each batch
     visible exactly once; the checkpoint records a batch as done only after
     its files are committed, so a stopped job resumes without loss or
-    duplicates.  Returns the published results.
+    duplicates.  With ``kafka_servers`` the results go to ``results_topic``
+    instead (at least once) and are not read back.  Returns the published
+    results.
     """
     root = root or work_path(spark, "crawl_queue_stream")
     archive = materialize(crawl.archive_index(read_table(spark, folder, "fetch_snapshot")))
@@ -26,6 +30,11 @@ def crawl_queue_stream(spark: SparkSession, folder: str, root: str | None = None
                              max_per_trigger=max_files_per_trigger)
     results = crawl.crawl_pages(messages, archive=archive)
     encoded = wire.encode_results(results, keep=("queue_partition", "queue_offset"))
-    writer = encoded.writeStream.format("parquet").option("path", f"{root}/results")
+    if kafka_servers:
+        writer = stream_messages(encoded, kafka_servers, f"{root}/checkpoint", format="kafka",
+                                 topic=results_topic)
+        run_available(writer, f"{root}/checkpoint")
+        return encoded.sparkSession.createDataFrame([], encoded.schema)
+    writer = stream_messages(encoded, f"{root}/results", f"{root}/checkpoint")
     run_available(writer, f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/results")
