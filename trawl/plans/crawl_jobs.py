@@ -17,7 +17,7 @@ from trawl.session import work_path
 from trawl.sources.tables import read_messages, table_path
 
 # The instant at which page_table_as_of reconstructs the page table.
-AS_OF_INSTANT = "2026-03-08 00:00:00"
+AS_OF_INSTANT = "2026-03-08T00:00:00Z"
 
 
 def read_url_queue(spark: SparkSession, folder: str) -> DataFrame:
