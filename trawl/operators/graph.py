@@ -96,10 +96,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     ``(id, authority)`` table and the number of steps applied.
 
     Edges are hash-partitioned by source and the node table by id, both kept
-    persisted, so the edge-rank join needs no exchange and each step shuffles
-    only the combined per-destination sums.  Every ``checkpoint_every`` steps
-    the ranks are checkpointed to bound lineage; a lost cached block is
-    recomputed from the last checkpoint.
+    persisted (edges sorted by source), so the edge-rank join needs no
+    exchange and each step shuffles only the combined per-destination sums.
+    Every ``checkpoint_every`` steps the ranks are checkpointed to bound the
+    lineage that grows with the steps; a lost cached block of edges or nodes
+    is recomputed from the inputs.
     """
     spark = nodes.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -107,11 +108,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     clean = (edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
                   .join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
                   .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
-    edges_by_src = materialize(clean).repartition(n_parts, "src").persist()
+    edges_by_src = clean.repartition(n_parts, "src").sortWithinPartitions("src").persist()
     out_deg = edges_by_src.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("out"))
-    base = (materialize(ids.join(out_deg, "id", "left")
-                           .select("id", F.coalesce("out", F.lit(0)).alias("out")))
-            .repartition(n_parts, "id").persist())
+    base = (ids.join(out_deg, "id", "left")
+               .select("id", F.coalesce("out", F.lit(0)).alias("out"))
+               .repartition(n_parts, "id").persist())
     n = base.count()
     if n == 0:
         edges_by_src.unpersist()
