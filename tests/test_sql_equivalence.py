@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, scale, name, job, sql):
+def test_job_equals_its_sql(spark, data_root, scale, name, job, sql):
     folder = f"{data_root}/{scale}"
     got = normalized(spark_rows(job(spark, folder)))
     want = normalized(duck(folder, sql))

@@ -168,7 +168,7 @@ def approx_distinct_urls_per_host(spark: SparkSession, folder: str) -> DataFrame
     return frontier.approx_distinct_per_host(queue_urls(spark, folder))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# DuckDB SQL stating what each job returns (tables as views under their names), used by the tests.
 
 READ_URL_QUEUE_SQL = """
 SELECT key, value, topic, queue_partition, queue_offset, enqueued_at FROM url_queue

@@ -28,7 +28,7 @@ def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     return queue_stats.redelivered_messages(table(spark, folder, "queue_log"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# DuckDB SQL stating what each job returns (tables as views under their names), used by the tests.
 
 QUEUE_METRICS_SQL = """
 WITH events AS (SELECT DISTINCT * FROM queue_log),
