@@ -96,3 +96,13 @@ def test_status_rates_stream_counts_each_message_once(spark, sf001, scratch):
     for r in got.collect():
         assert r.n_success + r.n_http_error + r.n_fetch_error + r.n_corrupt == total[r.window_start]
     assert len(total) == got.count()
+
+
+def test_crawl_rounds_resume_after_the_last_finished_round(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.1"
+    frontier_jobs.crawl_rounds(spark, folder, rounds=1, path=f"{scratch}/rounds")
+    resumed = frontier_jobs.crawl_rounds(spark, folder, rounds=3, path=f"{scratch}/rounds")
+    fresh = frontier_jobs.crawl_rounds(spark, folder, rounds=3)
+    cols = ["url", "round", "status", "http_status_code"]
+    assert _rows(resumed, cols) == _rows(fresh, cols)
+    assert {r["round"] for r in fresh.collect()} == {0, 1, 2, 3}
