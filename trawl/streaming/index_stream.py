@@ -42,12 +42,11 @@ def _write_segment(ix: index.Index, path: str) -> None:
     ix.doc_terms.write.mode("overwrite").parquet(f"{path}/doc_terms")
 
 
-def _read_segments(spark: SparkSession, root: str, upto: int) -> index.Index:
-    paths = [f"{root}/segments/s{i:012d}" for i in range(upto + 1)]
-    postings = spark.read.parquet(*[f"{p}/postings" for p in paths])
-    stats = spark.read.parquet(*[f"{p}/doc_stats" for p in paths])
-    terms = spark.read.parquet(*[f"{p}/doc_terms" for p in paths])
-    return index.Index(postings, stats, terms, None, None)
+def _read_state(spark: SparkSession, root: str, version: int) -> index.Index:
+    base = f"{root}/state/v{version:012d}"
+    return index.Index(spark.read.parquet(f"{base}/postings"),
+                       spark.read.parquet(f"{base}/doc_stats"),
+                       spark.read.parquet(f"{base}/doc_terms"), None, None)
 
 
 def index_results_stream(spark: SparkSession, folder: str, root: str | None = None,
@@ -55,22 +54,33 @@ def index_results_stream(spark: SparkSession, folder: str, root: str | None = No
     """Add one index segment per micro-batch and publish the merged index.
 
     Segment ``b`` holds batch ``b`` (tombstones included) and is overwritten
-    on replay.  After each batch the segments so far are merged (newest
-    version per document wins) and the merged postings and statistics are
-    written as a new version.  Returns the merged postings.
+    on replay.  The merged state after batch ``b`` is the state after batch
+    ``b - 1`` merged with segment ``b`` (newest version per document wins),
+    so a batch reads the live index and its own segment, not all history.
+    The state keeps tombstones among its document versions, so a late, older
+    result cannot bring back a removed page; the published ``doc_stats`` and
+    statistics leave them out.  Returns the merged postings.
     """
     root = root or work_path(spark, "index_results_stream")
 
     def add_segment(batch: DataFrame, batch_id: int) -> None:
         docs = batch_documents(batch).persist()
-        _write_segment(batch_segment(docs, batch_id), f"{root}/segments/s{batch_id:012d}")
+        segment_path = f"{root}/segments/s{batch_id:012d}"
+        _write_segment(batch_segment(docs, batch_id), segment_path)
         docs.unpersist()
-        merged = index.merge_indexes(_read_segments(spark, root, batch_id))
-        write_version(merged.postings, f"{root}/merged/postings", batch_id)
-        write_version(merged.term_stats, f"{root}/merged/term_stats", batch_id)
-        write_version(merged.corpus_stats, f"{root}/merged/corpus_stats", batch_id)
-        write_version(merged.doc_stats.where(F.col("dl").isNotNull()),
+        segment = index.Index(spark.read.parquet(f"{segment_path}/postings"),
+                              spark.read.parquet(f"{segment_path}/doc_stats"),
+                              spark.read.parquet(f"{segment_path}/doc_terms"), None, None)
+        parts = [segment] if batch_id == 0 else [_read_state(spark, root, batch_id - 1), segment]
+        merged = index.merge_indexes(*parts)
+        _write_segment(merged, f"{root}/state/v{batch_id:012d}")
+        state = _read_state(spark, root, batch_id)
+        published = index.merge_indexes(state)
+        write_version(published.term_stats, f"{root}/merged/term_stats", batch_id)
+        write_version(published.corpus_stats, f"{root}/merged/corpus_stats", batch_id)
+        write_version(state.doc_stats.where(F.col("dl").isNotNull()),
                       f"{root}/merged/doc_stats", batch_id)
+        write_version(state.postings, f"{root}/merged/postings", batch_id)
 
     messages = read_messages(spark, table_path(folder, "result_queue"), streaming=True,
                              max_per_trigger=max_files_per_trigger)
