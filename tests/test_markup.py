@@ -41,3 +41,8 @@ def test_title_and_text():
 def test_no_title_is_none():
     assert markup.title_and_text("<p>x</p>") == (None, "x")
     assert markup.title_and_text("<title></title><p>x</p>") == ("", "x")
+
+
+def test_unclosed_comment_hides_the_rest():
+    assert markup.anchor_hrefs('<a href="/a">a</a><!-- <a href="/b">b</a> <a href="/c">') == ["/a"]
+    assert markup.title_and_text("<p>shown<!-- hidden <p>also hidden")[1] == "shown"

@@ -53,6 +53,7 @@ class _Scanner(HTMLParser):
         self._hidden = 0
         self._open_raw: str | None = None
         self._title_parts: list[str] | None = None
+        self._closing = False
 
     def handle_starttag(self, tag, attrs):
         if tag == "a" and self.want_links:
@@ -107,7 +108,15 @@ class _Scanner(HTMLParser):
         if self._hidden == 0:
             self.chunks.append(data)
 
+    def parse_comment(self, i, report=True):
+        end = super().parse_comment(i, report)
+        if end < 0 and self._closing:
+            # An unclosed comment runs to the end of the document.
+            return len(self.rawdata)
+        return end
+
     def close(self):
+        self._closing = True
         super().close()
         if self._title_parts is not None:
             self.title = collapse_space("".join(self._title_parts))
