@@ -106,3 +106,17 @@ def test_crawl_rounds_resume_after_the_last_finished_round(spark, data_root, scr
     cols = ["url", "round", "status", "http_status_code"]
     assert _rows(resumed, cols) == _rows(fresh, cols)
     assert {r["round"] for r in fresh.collect()} == {0, 1, 2, 3}
+
+
+def test_replaying_every_batch_leaves_the_page_table_unchanged(spark, sf001, scratch):
+    add_next = _stage(spark, sf001, scratch, "result_queue")
+    add_next()
+    add_next()
+    tables = f"{scratch}/tables"
+    first = store_stream.store_results_stream(spark, tables, root=f"{scratch}/job",
+                                              max_files_per_trigger=2)
+    cols = ["source_url", "content", "http_status_code", "fetched_at", "seq"]
+    before = _rows(first, cols)
+    replayed = store_stream.store_results_stream(spark, tables, root=f"{scratch}/job",
+                                                 checkpoint=f"{scratch}/second-checkpoint")
+    assert _rows(replayed, cols) == before == _rows(crawl_jobs.store_results(spark, sf001), cols)

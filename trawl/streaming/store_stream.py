@@ -2,40 +2,70 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trawl.operators import pages, wire
-from trawl.session import work_path
+from trawl.session import materialize, work_path
 from trawl.sources.tables import read_messages, read_table, table_path
-from trawl.streaming.runner import head_version, read_head, read_version, run_available, write_version
+from trawl.streaming.runner import run_available
+
+TIE_COLUMNS = ["is_change", "queue_partition"]
+
+
+def bucket_of(url: F.Column, buckets: int) -> F.Column:
+    """The page-table bucket of a source URL."""
+    return F.pmod(F.xxhash64(url), F.lit(buckets)).cast("int")
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
 
 
 def store_results_stream(spark: SparkSession, folder: str, root: str | None = None,
-                         max_files_per_trigger: int = 1) -> DataFrame:
+                         max_files_per_trigger: int = 1, buckets: int = 64,
+                         checkpoint: str | None = None) -> DataFrame:
     """Merge every micro-batch of results into the page table.
 
-    The table is created from ``crawled_pages`` as version 0 when missing.
-    Batch ``b`` reads version ``b`` and writes version ``b + 1``, so a
-    replayed batch rewrites the same version from the same input and the
-    version being read is never overwritten.  Corrupt messages go to
-    ``quarantine/b<id>``.  The newest write per URL wins by message time and
-    offset whatever batch it arrives in.
+    The table is partitioned into ``buckets`` hash buckets of ``source_url``
+    and created from ``crawled_pages`` when missing.  A batch reads only the
+    buckets its changes fall in, upserts them (the newest write per URL wins
+    by message time and offset, whatever batch it arrives in), materializes
+    the result and overwrites just those buckets.  Upserting the same changes
+    twice gives the same rows, so a replayed batch, or one whose overwrite
+    was cut short, leaves the table as one clean run would.  Corrupt messages
+    go to ``quarantine/b<id>``.
     """
     root = root or work_path(spark, "store_results_stream")
     table_root = f"{root}/pages"
-    if head_version(spark, table_root) is None:
-        write_version(read_table(spark, folder, "crawled_pages"), table_root, 0)
+    if not _table_exists(spark, table_root):
+        start = read_table(spark, folder, "crawled_pages").select(
+            *pages.PAGE_COLUMNS, F.lit(0).alias("is_change"), F.lit(-1).alias("queue_partition"))
+        (start.withColumn("bucket", bucket_of(F.col("source_url"), buckets))
+              .write.partitionBy("bucket").parquet(table_root))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        decoded = wire.decode_results(batch)
+        decoded = wire.decode_results(batch).persist()
         wire.corrupt_results(decoded).select(
             "topic", "queue_partition", "queue_offset", "enqueued_at", "corrupt"
         ).write.mode("overwrite").parquet(f"{root}/quarantine/b{batch_id}")
-        current = read_version(spark, table_root, batch_id)
-        merged = pages.upsert_pages(current, pages.page_changes(decoded))
-        write_version(merged, table_root, batch_id + 1)
+        changes = pages.page_changes(decoded).withColumn(
+            "bucket", bucket_of(F.col("source_url"), buckets))
+        touched = [r.bucket for r in changes.select("bucket").distinct().collect()]
+        if touched:
+            current = spark.read.parquet(table_root).where(F.col("bucket").isin(touched))
+            merged = pages.upsert_pages(current.drop("bucket"), changes).withColumn(
+                "bucket", bucket_of(F.col("source_url"), buckets))
+            (materialize(merged).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_root))
+        decoded.unpersist()
 
     messages = read_messages(spark, table_path(folder, "result_queue"), streaming=True,
                              max_per_trigger=max_files_per_trigger)
-    run_available(messages.writeStream.foreachBatch(merge), f"{root}/checkpoint")
-    return read_head(spark, table_root).select(*pages.PAGE_COLUMNS)
+    run_available(messages.writeStream.foreachBatch(merge), checkpoint or f"{root}/checkpoint")
+    return spark.read.parquet(table_root).select(*pages.PAGE_COLUMNS)
