@@ -27,17 +27,22 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return spread(spark.read.schema(schema).parquet(table_path(folder, name)))
 
 
+# Most partitions a small-split input is spread over.
+SPREAD_LIMIT = 256
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism if it has fewer splits.
+    """Round-robin ``df`` over the cores if it has fewer splits than cores.
 
     A table stored as one large row group reads as a single split, which
     would leave every per-row step before the first shuffle to one task.
     Inputs that already have enough splits are returned unchanged, so large
-    tables are never reshuffled.
+    tables are never reshuffled; the target is capped at ``SPREAD_LIMIT`` so
+    a tiny table on a large cluster does not become thousands of empty tasks.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    target = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_LIMIT)
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df
 
 
