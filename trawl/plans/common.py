@@ -28,11 +28,14 @@ def crawler_seen_set(spark: SparkSession, folder: str) -> DataFrame:
                              (table(spark, folder, "crawled_pages"), "source_url"))
 
 
-def crawled_documents(decoded: DataFrame) -> DataFrame:
+def crawled_documents(decoded: DataFrame | None = None,
+                      newest: DataFrame | None = None) -> DataFrame:
     """Documents of the index: per normalized source URL the newest valid
     result, when it is a success with content.  Columns: doc_id, host,
-    content, fetched_at, plus title and text from the HTML."""
-    newest = graph.newest_results(decoded)
+    content, fetched_at, plus title and text from the HTML.  ``newest``
+    (from ``graph.newest_results``) may be passed instead of ``decoded``."""
+    if newest is None:
+        newest = graph.newest_results(decoded)
     docs = newest.where((F.col("status") == "Success") & F.col("content").isNotNull())
     docs = docs.select(F.col("url").alias("doc_id"), "host", "content",
                        F.col("enqueued_at").alias("fetched_at"))

@@ -36,9 +36,13 @@ def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     return index.tokenize(_docs(spark, folder), index.indexed_text())
 
 
-def built_index(spark: SparkSession, folder: str) -> tuple[DataFrame, Index]:
+def built_index(spark: SparkSession, folder: str,
+                newest: DataFrame | None = None) -> tuple[DataFrame, Index]:
     """Parsed documents and their index, each table computed once."""
-    docs = _materialized_docs(spark, folder)
+    if newest is None:
+        docs = _materialized_docs(spark, folder)
+    else:
+        docs = materialize(crawled_documents(newest=newest))
     ix = document_index(docs)
     postings = materialize(ix.postings)
     return docs, Index(postings, materialize(ix.doc_stats), materialize(ix.doc_terms),
@@ -115,17 +119,26 @@ def merge_indexes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/postings").select("term", "doc_id", "tf", "dl")
 
 
-def _authority(spark: SparkSession, folder: str) -> DataFrame:
-    edges = materialize(edges_of(decoded_results(spark, folder)))
+def _authority(spark: SparkSession, folder: str, newest: DataFrame | None = None) -> DataFrame:
+    if newest is None:
+        edges = materialize(edges_of(decoded_results(spark, folder)))
+    else:
+        edges = materialize(graph.link_graph(newest.where(F.col("status") == "Success")))
     ranks, _ = graph.pagerank(graph.graph_nodes(edges), edges, 0.85, 10)
     return ranks.select(F.col("id").alias("doc_id"), "authority")
 
 
+def _newest(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest valid result per page, computed once for documents and links."""
+    return materialize(graph.newest_results(decoded_results(spark, folder)))
+
+
 def compute_authority(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of the link graph written into the document metadata."""
-    docs, ix = built_index(spark, folder)
+    newest = _newest(spark, folder)
+    docs, ix = built_index(spark, folder, newest)
     root = work_path(spark, "authority")
-    edges = edges_of(decoded_results(spark, folder))
+    edges = graph.link_graph(newest.where(F.col("status") == "Success"))
     edges.write.mode("overwrite").parquet(f"{root}/edges")
     edges = spark.read.parquet(f"{root}/edges")
     ranks, _ = graph.pagerank(graph.graph_nodes(edges), edges, 0.85, 10)
@@ -143,15 +156,18 @@ def bm25(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_results(spark: SparkSession, folder: str) -> DataFrame:
-    _, ix = built_index(spark, folder)
-    return search.rank_results(ix, table(spark, folder, "search_log"), _authority(spark, folder))
+    newest = _newest(spark, folder)
+    _, ix = built_index(spark, folder, newest)
+    return search.rank_results(ix, table(spark, folder, "search_log"),
+                               _authority(spark, folder, newest))
 
 
 def search_tables(spark: SparkSession, folder: str) -> tuple[Index, DataFrame, DataFrame]:
     """Index, document metadata and authority for answering searches."""
-    docs, ix = built_index(spark, folder)
+    newest = _newest(spark, folder)
+    docs, ix = built_index(spark, folder, newest)
     meta = index.document_metadata(docs.join(ix.doc_stats.select("doc_id", "dl"), "doc_id"))
-    return ix, meta, _authority(spark, folder)
+    return ix, meta, _authority(spark, folder, newest)
 
 
 def answer_search_log(spark: SparkSession, folder: str) -> DataFrame:
