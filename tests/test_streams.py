@@ -120,3 +120,19 @@ def test_replaying_every_batch_leaves_the_page_table_unchanged(spark, sf001, scr
     replayed = store_stream.store_results_stream(spark, tables, root=f"{scratch}/job",
                                                  checkpoint=f"{scratch}/second-checkpoint")
     assert _rows(replayed, cols) == before == _rows(crawl_jobs.store_results(spark, sf001), cols)
+
+
+def test_queue_read_as_a_stream_gives_every_row(spark, sf001, scratch):
+    from trawl.sources.tables import read_messages, table_path
+    from trawl.streaming.runner import run_available
+    add_next = _stage(spark, sf001, scratch, "url_queue")
+    add_next()
+    add_next()
+    stream = read_messages(spark, f"{scratch}/tables/url_queue.parquet", streaming=True,
+                           max_per_trigger=1)
+    run_available(stream.writeStream.format("parquet").option("path", f"{scratch}/copy"),
+                  f"{scratch}/copy-checkpoint")
+    cols = ["key", "value", "topic", "queue_partition", "queue_offset", "enqueued_at"]
+    as_text = lambda df: sorted(repr(tuple(r)) for r in df.select(*cols).collect())
+    got = as_text(spark.read.parquet(f"{scratch}/copy"))
+    assert got == as_text(read_messages(spark, table_path(sf001, "url_queue")))
