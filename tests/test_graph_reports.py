@@ -100,3 +100,14 @@ def test_search_index(spark, sf001, decoded):
     got = {(r.term, r.doc_id): (r.tf, r.dl)
            for r in search_jobs.build_search_index(spark, sf001).collect()}
     assert got == postings
+
+
+def test_host_crawl_budget_adds_up(spark, sf001):
+    rows = frontier_jobs.host_crawl_budget(spark, sf001).collect()
+    slots = {r.url: r for r in frontier_jobs.limit_per_host(spark, sf001).collect()}
+    allowed = {r.url for r in frontier_jobs.apply_robots(spark, sf001).collect() if r.allowed}
+    assert sum(r.scheduled for r in rows) == len(slots)
+    assert sum(r.scheduled + r.waiting for r in rows) == len(allowed)
+    for r in rows:
+        assert r.queued == r.blocked + r.scheduled + r.waiting
+        assert r.scheduled <= 50
