@@ -10,10 +10,12 @@ from trawl.sources.tables import read_table
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder with its fixed schema."""
     return read_table(spark, folder, name)
 
 
 def decoded_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The result topic decoded into typed results (corrupt rows marked)."""
     return wire.decode_results(table(spark, folder, "result_queue"))
 
 
@@ -43,9 +45,11 @@ def crawled_documents(decoded: DataFrame | None = None,
 
 
 def document_index(docs: DataFrame) -> index.Index:
+    """The inverted index of parsed documents (title and text)."""
     return index.build_index(docs, index.indexed_text(), "doc_id", segment=0,
                              version_ts="fetched_at")
 
 
 def edges_of(decoded: DataFrame) -> DataFrame:
+    """The page link graph of decoded results."""
     return graph.link_graph(graph.success_sources(decoded))

@@ -26,27 +26,32 @@ def read_url_queue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_url_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """URL-queue payloads that are present and valid UTF-8, as strings."""
     msgs = crawl.decode_url_messages(table(spark, folder, "url_queue"))
     return msgs.select("queue_partition", "queue_offset", "source_url")
 
 
 def normalize_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Each decoded queue URL with its WHATWG form, host or parse error."""
     return queue_urls(spark, folder).select(
         "queue_partition", "queue_offset", "source_url", "url", "host", "url_error")
 
 
 def fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decoded queue URL looked up in the response archive."""
     fetched = crawl.fetch_pages(queue_urls(spark, folder), table(spark, folder, "fetch_snapshot"))
     return fetched.select("queue_partition", "queue_offset", "source_url",
                           "http_status_code", "body", "error")
 
 
 def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each archived response as Success, HttpError or FetchError."""
     out = crawl.classify_responses(table(spark, folder, "fetch_snapshot"))
     return out.select("fetch_id", "status", "http_status_code", "error", "content")
 
 
 def extract_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The href of every anchor of each successfully fetched body, in order."""
     pages_df = crawl.successful_pages(table(spark, folder, "fetch_snapshot"))
     return crawl.extract_links(pages_df).select("fetch_id", "pos", "href")
 
@@ -58,17 +63,20 @@ def _pages_with_base(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Extracted links resolved against their page's URL, fragments removed."""
     based = _pages_with_base(spark, folder).where(F.col("base_url").isNotNull())
     links = crawl.extract_links(based, keep=("fetch_id", "base_url"))
     return crawl.resolve_links(links).select("fetch_id", "pos", "url")
 
 
 def collect_outlinks(spark: SparkSession, folder: str) -> DataFrame:
+    """The sorted distinct resolved links of each successful page."""
     out = crawl.collect_outlinks(_pages_with_base(spark, folder), base="base_url", body="body")
     return out.select("fetch_id", "discovered_urls", F.col("n_links").cast("int"))
 
 
 def crawl_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """One crawl result per decodable queue message, against the archive."""
     results = crawl.crawl_pages(table(spark, folder, "url_queue"),
                                 table(spark, folder, "fetch_snapshot"))
     return results.select("queue_partition", "queue_offset", "source_url", "status",
@@ -103,12 +111,14 @@ def decode_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_quarantine(decoded: DataFrame, path: str) -> None:
+    """Write the corrupt result messages with their raw value and position."""
     wire.corrupt_results(decoded).select(
         "topic", "queue_partition", "queue_offset", "enqueued_at", "corrupt"
     ).write.mode("overwrite").parquet(path)
 
 
 def upsert_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The page table after merging every valid result, newest write winning."""
     changes = pages.page_changes(decoded_results(spark, folder))
     return pages.upsert_pages(table(spark, folder, "crawled_pages"), changes).select(
         *pages.PAGE_COLUMNS)
@@ -127,12 +137,14 @@ def store_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_table_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The page table as it stood just before ``AS_OF_INSTANT``."""
     return pages.page_table_as_of(table(spark, folder, "crawled_pages"),
                                   decoded_results(spark, folder), AS_OF_INSTANT).select(
         *pages.PAGE_COLUMNS)
 
 
 def content_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each re-fetch of a URL with its predecessor's outcome and a change flag."""
     return pages.content_changes(table(spark, folder, "fetch_snapshot"))
 
 
@@ -147,24 +159,29 @@ def store_content(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crawl_status_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host, the latest outcome of its URLs and successful bytes."""
     return pages.crawl_status_by_host(table(spark, folder, "fetch_snapshot"))
 
 
 def filter_unseen_content(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful fetches whose body hash was never seen before."""
     return pages.filter_unseen_content(table(spark, folder, "fetch_snapshot"),
                                        table(spark, folder, "seen_urls"))
 
 
 def duplicate_content_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Bodies served verbatim under two or more URLs."""
     return pages.duplicate_content_groups(table(spark, folder, "fetch_snapshot"),
                                           table(spark, folder, "seen_urls"))
 
 
 def url_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical URLs that the queue spells in two or more ways."""
     return pages.url_alias_groups(queue_urls(spark, folder))
 
 
 def approx_distinct_urls_per_host(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and estimated distinct URLs per queued host."""
     return frontier.approx_distinct_per_host(queue_urls(spark, folder))
 
 

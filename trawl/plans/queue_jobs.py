@@ -9,22 +9,27 @@ from trawl.plans.common import table
 
 
 def queue_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly produce and consume rates, MiB/s and backlog per topic."""
     return queue_stats.queue_metrics(table(spark, folder, "queue_log"))
 
 
 def queue_lag_by_partition(spark: SparkSession, folder: str) -> DataFrame:
+    """Produced, consumed, never consumed and redelivered messages per partition."""
     return queue_stats.queue_lag_by_partition(table(spark, folder, "queue_log"))
 
 
 def queue_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate daily delivery-latency percentiles per topic."""
     return queue_stats.queue_latency_percentiles(table(spark, folder, "queue_log"))
 
 
 def queue_key_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Produced messages, bytes and share per message key."""
     return queue_stats.queue_key_skew(table(spark, folder, "queue_log"))
 
 
 def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages consumed more than once, with times and clients."""
     return queue_stats.redelivered_messages(table(spark, folder, "queue_log"))
 
 

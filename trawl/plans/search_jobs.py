@@ -29,10 +29,12 @@ def _materialized_docs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Title and visible text of each crawled document."""
     return _docs(spark, folder).select("doc_id", "title", "text")
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
+    """Every term occurrence of each crawled document with its position."""
     return index.tokenize(_docs(spark, folder), index.indexed_text())
 
 
@@ -62,6 +64,7 @@ def build_search_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-document metadata written beside the index."""
     docs, ix = built_index(spark, folder)
     meta = index.document_metadata(docs.join(ix.doc_stats.select("doc_id", "dl"), "doc_id"))
     out = work_path(spark, "doc_meta")
@@ -70,11 +73,13 @@ def document_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def term_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Document frequency and total occurrences of every indexed term."""
     _, ix = built_index(spark, folder)
     return ix.term_stats.select("term", "df", "cf")
 
 
 def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred most frequent terms, from a frequent-items sketch."""
     docs = _docs(spark, folder)
     return index.approx_top_terms(index.tokenize(docs, index.indexed_text()), 100)
 
@@ -151,11 +156,13 @@ def compute_authority(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bm25(spark: SparkSession, folder: str) -> DataFrame:
+    """BM25 score of every document matching each logged query."""
     _, ix = built_index(spark, folder)
     return search.bm25(ix, table(spark, folder, "search_log"))
 
 
 def rank_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten documents per logged query by BM25 blended with authority."""
     newest = _newest(spark, folder)
     _, ix = built_index(spark, folder, newest)
     return search.rank_results(ix, table(spark, folder, "search_log"),
@@ -180,11 +187,13 @@ def answer_search_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zero_hit_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged searches that return nothing, with the reason."""
     _, ix = built_index(spark, folder)
     return search.zero_hit_queries(ix, table(spark, folder, "search_log"))
 
 
 def popular_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each distinct term set is searched."""
     return search.popular_queries(table(spark, folder, "search_log"))
 
 
