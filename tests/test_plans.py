@@ -60,3 +60,8 @@ def test_same_result_for_any_partition_count(spark, sf0001, job):
         results.append(sorted(map(tuple, job(spark, sf0001).collect())))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_time_filters_reach_the_scans(spark, sf0001):
+    text = plan_text(crawl_jobs.page_table_as_of(spark, sf0001))
+    assert "LessThan(fetched_at" in text and "LessThan(enqueued_at" in text
