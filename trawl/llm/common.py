@@ -70,6 +70,7 @@ def sampled(df: DataFrame, by: str, rows: int, key: str = "doc_id") -> pd.DataFr
     sample is bounded by ``GROUPS`` times ``rows`` texts.
     """
     counts = df.where(F.col(by).isNotNull()).groupBy(by).count().orderBy(F.desc("count"), by).limit(GROUPS)
+    shares = [F.when(F.col(by) == value, F.lit(rows / count)) for value, count in counts.collect()]
     place = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_003)) / 1_000_003
-    return (df.join(F.broadcast(counts), by).where(place * F.col("count") < rows)
-            .drop("count").orderBy(by, key).toPandas())
+    taken = place < F.coalesce(*shares) if shares else F.lit(False)
+    return df.where(taken).orderBy(by, key).toPandas()
