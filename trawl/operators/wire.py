@@ -50,6 +50,16 @@ def _schema(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+# Characters of one string beyond which a JSON value cannot be parsed as a variant,
+VARIANT_STRING = 20_000_000
+# and the limit for the parser that reads such messages by field.
+LONGEST_STRING = str(2**31 - 1)
+
+
+def _by_field(text: Column, fields: str) -> Column:
+    return F.from_json(text, fields, {"maxStringLen": LONGEST_STRING, "allowSingleQuotes": "false"})
+
+
 def decode_results(messages: DataFrame) -> DataFrame:
     """Decode result messages into typed rows, marking malformed ones corrupt.
 
@@ -63,10 +73,18 @@ def decode_results(messages: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     utf8 = F.col("value").isNotNull() & F.is_valid_utf8(text)
     v = F.try_parse_json(F.when(utf8, text))
-    is_object = F.coalesce(_schema(v).startswith("OBJECT<"), F.lit(False))
+    # A variant cannot hold a very long page, so such messages are read field by field.
+    is_long = F.coalesce(utf8 & v.isNull() & (F.length(text) > VARIANT_STRING), F.lit(False))
+    long_text = F.when(is_long, text)
+    parts = _by_field(long_text, "source_url variant, status variant, content string, "
+                                 "discovered_urls variant")
+    # An object or array would also pass as a string.
+    nested = (_by_field(long_text, "content map<string,variant>")["content"].isNotNull()
+              | _by_field(long_text, "content array<variant>")["content"].isNotNull())
+    is_object = F.coalesce(_schema(v).startswith("OBJECT<"), is_long & parts.isNotNull() & ~nested)
 
     def field(name: str) -> Column:
-        return F.variant_get(v, f"$.{name}", "variant")
+        return F.when(is_long, parts[name]).otherwise(F.variant_get(v, f"$.{name}", "variant"))
 
     source_ok = _schema(field("source_url")) == "STRING"
     st = field("status")
@@ -76,7 +94,7 @@ def decode_results(messages: DataFrame) -> DataFrame:
     is_http = (st_schema.rlike(r"^OBJECT<HttpError: (TINYINT|SMALLINT|INT|BIGINT)>$")
                & code.between(0, 65535))
     is_fetch = st_schema == "OBJECT<FetchError: STRING>"
-    content_v = field("content")
+    content_v = F.variant_get(v, "$.content", "variant")
     content_ok = content_v.isNull() | F.is_variant_null(content_v) | (_schema(content_v) == "STRING")
     urls_v = field("discovered_urls")
     urls_arr = F.try_variant_get(urls_v, "$", "array<string>")
@@ -90,11 +108,12 @@ def decode_results(messages: DataFrame) -> DataFrame:
     rest = [c for c in messages.columns if c not in ("key", "value")]
     out = messages.select(
         *rest,
-        F.when(valid, F.variant_get(v, "$.source_url", "string")).alias("source_url"),
+        F.when(valid, F.variant_get(field("source_url"), "$", "string")).alias("source_url"),
         F.when(valid, status).alias("status"),
         F.when(valid & is_http, code.cast("int")).alias("http_status_code"),
         F.when(valid & is_fetch, F.variant_get(st, "$.FetchError", "string")).alias("error"),
-        F.when(valid, F.try_variant_get(v, "$.content", "string")).alias("content"),
+        F.when(valid, F.when(is_long, parts["content"]).otherwise(
+            F.try_variant_get(v, "$.content", "string"))).alias("content"),
         F.when(valid, urls_arr).alias("discovered_urls"),
         F.when(~valid, F.make_valid_utf8(text)).alias("corrupt"),
     )
