@@ -6,6 +6,8 @@ their HTML is parsed once per job into title and text.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,6 +121,8 @@ def merge_indexes(spark: SparkSession, folder: str) -> DataFrame:
                               "doc_id",
                               segment=1, version_ts="fetched_at", tombstone=F.col("dead"))
     merged = index.merge_indexes(older, newer)
+    # Tombstones only matter while merging.
+    merged = replace(merged, doc_stats=merged.doc_stats.where(F.col("dl").isNotNull()))
     root = work_path(spark, "merged_index")
     merged.write(root)
     return spark.read.parquet(f"{root}/postings").select("term", "doc_id", "tf", "dl")
