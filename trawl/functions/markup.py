@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import re
 from html import unescape
-from html.parser import HTMLParser
+from html.entities import html5
+from html.parser import HTMLParser, attrfind_tolerant
 
 # Elements whose content is text to the tokenizer, not markup: the raw-text
 # elements, the RCDATA elements (title, textarea) and noscript (scripting on).
@@ -31,6 +32,10 @@ HEAD_ELEMENTS = frozenset(("base", "basefont", "bgsound", "link", "meta", "title
 # Elements whose text is never visible page text.
 HIDDEN_ELEMENTS = frozenset(("script", "style", "template"))
 
+# A whole comment: the empty forms end at once, others at ``-->`` or ``--!>``.
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.DOTALL)
+_REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([a-zA-Z][a-zA-Z0-9]*)(;?)(=?))")
+
 _SPACE_RUN = re.compile(r"[\s ]+")
 
 
@@ -39,6 +44,28 @@ def collapse_space(text: str) -> str:
     return _SPACE_RUN.sub(" ", text).strip()
 
 
+def _attribute_reference(match: re.Match) -> str:
+    """Decode one reference; a name without ``;`` before ``=`` or more letters stays as written."""
+    name, end, equals = match.groups()
+    if name is None or (end and f"{name};" in html5) or (name in html5 and not end and not equals):
+        return unescape(match[0])
+    return match[0]
+
+
+def _href(tag: str) -> str:
+    """The decoded ``href`` of a start tag as written in the page."""
+    at = re.match(r"<[^\s/>]+[\s/]*", tag).end()
+    while (found := attrfind_tolerant.match(tag, at)) and found.end() > at:
+        name, rest, value = found.group(1, 2, 3)
+        if name.lower() == "href":
+            value = value if rest and value else ""
+            if value[:1] == value[-1:] and value[:1] in ("'", '"'):
+                value = value[1:-1]
+            return _REFERENCE.sub(_attribute_reference, value)
+        at = found.end()
+    return ""
+
+
 class _Scanner(HTMLParser):
     CDATA_CONTENT_ELEMENTS = RAW_TEXT_ELEMENTS
 
@@ -59,7 +86,8 @@ class _Scanner(HTMLParser):
         if tag == "a" and self.want_links:
             for name, value in attrs:
                 if name == "href":
-                    self.hrefs.append("" if value is None else value)
+                    written = self.get_starttag_text() or ""
+                    self.hrefs.append(_href(written) if "&" in written else value or "")
                     break
         if not self.want_text:
             return
@@ -76,10 +104,10 @@ class _Scanner(HTMLParser):
         self.chunks.append(" ")
 
     def handle_startendtag(self, tag, attrs):
+        # HTML knows no self-closed script or title: the slash is ignored.
         self.handle_starttag(tag, attrs)
-        if self.want_text and tag in HIDDEN_ELEMENTS:
-            self._hidden -= 1
-        self._open_raw = None
+        if tag in RAW_TEXT_ELEMENTS:
+            self.set_cdata_mode(tag)
 
     def handle_endtag(self, tag):
         if not self.want_text:
@@ -109,11 +137,11 @@ class _Scanner(HTMLParser):
             self.chunks.append(data)
 
     def parse_comment(self, i, report=True):
-        end = super().parse_comment(i, report)
-        if end < 0 and self._closing:
-            # An unclosed comment runs to the end of the document.
-            return len(self.rawdata)
-        return end
+        comment = _COMMENT.match(self.rawdata, i)
+        if comment:
+            return comment.end()
+        # An unclosed comment runs to the end of the document.
+        return len(self.rawdata) if self._closing else -1
 
     def close(self):
         self._closing = True

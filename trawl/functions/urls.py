@@ -125,5 +125,9 @@ def is_http(url: Column) -> Column:
 
 
 def url_origin(url: Column) -> Column:
-    """The origin ``scheme://host[:port]`` of a normalized hierarchical URL."""
-    return F.regexp_extract(url, r"^([a-z][a-z0-9+.\-]*://[^/?#]*)", 1)
+    """The origin ``scheme://host[:port]`` of a normalized hierarchical URL.
+
+    A user name and password are no part of it.
+    """
+    origin = F.regexp_extract(url, r"^([a-z][a-z0-9+.\-]*://[^/?#]*)", 1)
+    return F.regexp_replace(origin, "://.*@", "://")
