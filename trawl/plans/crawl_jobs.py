@@ -8,6 +8,7 @@ folder (``trawl.session.work_path``) and return what they wrote.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,6 +106,7 @@ def crawl_queue_batch(spark: SparkSession, folder: str) -> DataFrame:
 def decode_results(spark: SparkSession, folder: str) -> DataFrame:
     """Typed results; corrupt messages are also written to a quarantine folder."""
     decoded = decoded_results(spark, folder)
+    write_quarantine(decoded, work_path(spark, "quarantine"))
     cols = ["queue_partition", "queue_offset", "enqueued_at", "source_url", "status",
             "http_status_code", "error", "content", "discovered_urls", "corrupt"]
     return decoded.select(*cols)
@@ -117,11 +119,27 @@ def write_quarantine(decoded: DataFrame, path: str) -> None:
     ).write.mode("overwrite").parquet(path)
 
 
+def page_table(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The page table of the last load, or None before the first one."""
+    try:
+        return table(spark, folder, "crawled_pages")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _new_version(spark: SparkSession, merged: DataFrame, root: str) -> DataFrame:
+    merged.write.mode("overwrite").parquet(f"{root}/version=1")
+    return spark.read.parquet(f"{root}/version=1").select(*pages.PAGE_COLUMNS)
+
+
 def upsert_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The page table after merging every valid result, newest write winning."""
+    """Merge every valid result into the page table, newest write winning, and write the
+    result as a new version. A missing page table is created."""
     changes = pages.page_changes(decoded_results(spark, folder))
-    return pages.upsert_pages(table(spark, folder, "crawled_pages"), changes).select(
-        *pages.PAGE_COLUMNS)
+    return _new_version(spark, pages.upsert_pages(page_table(spark, folder), changes),
+                        work_path(spark, "page_table"))
 
 
 def store_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,10 +148,8 @@ def store_results(spark: SparkSession, folder: str) -> DataFrame:
     decoded = decoded_results(spark, folder)
     root = work_path(spark, "page_table")
     write_quarantine(decoded, f"{root}/quarantine")
-    current = table(spark, folder, "crawled_pages")
-    merged = pages.upsert_pages(current, pages.page_changes(decoded))
-    merged.write.mode("overwrite").parquet(f"{root}/version=1")
-    return spark.read.parquet(f"{root}/version=1").select(*pages.PAGE_COLUMNS)
+    merged = pages.upsert_pages(page_table(spark, folder), pages.page_changes(decoded))
+    return _new_version(spark, merged, root)
 
 
 def page_table_as_of(spark: SparkSession, folder: str) -> DataFrame:
