@@ -172,12 +172,12 @@ def _rank(span: Column) -> Column:
 
 def redacted(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; overlapping spans become one."""
-    text = F.xxhash64("text").alias("text_hash")
-    found = (find_secrets(docs.select(F.struct("doc_id", text).alias("doc_id"), "text"))
-             .where(F.size("spans") > 0).select("doc_id.*", "spans")
-             .dropDuplicates(["doc_id", "text_hash"]).toDF("own_id", "own_hash", "spans"))
+    text = F.xxhash64("text").alias("__text_hash")
+    found = stored(find_secrets(docs.select(F.struct("doc_id", text).alias("doc_id"), "text"))
+                   .where(F.size("spans") > 0).select("doc_id.*", "spans")
+                   .dropDuplicates(["doc_id", "__text_hash"]).toDF("__id", "__hash", "__spans"), "secrets")
     joined = docs.select("*", text).join(
-        found, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_hash") == F.col("own_hash")), "left")
+        found, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text_hash") == F.col("__hash")), "left")
 
     def step(done: Column, span: Column) -> Column:
         gap = F.substring("text", done["at"] + 1, span["start"] - done["at"])
@@ -186,6 +186,6 @@ def redacted(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
             .otherwise(done["out"]).alias("out"), F.greatest(done["at"], span["end"]).alias("at"))
 
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    clean = F.aggregate("spans", start, step, lambda done: F.concat(
+    clean = F.aggregate("__spans", start, step, lambda done: F.concat(
         done["out"], F.substring("text", done["at"] + 1, F.length("text"))))
     return joined.withColumn("text", F.coalesce(clean, "text")).select(*docs.columns)

@@ -97,7 +97,7 @@ def _placed(docs: DataFrame) -> DataFrame:
 def _fill(rows: DataFrame, weights: tuple[float, ...], most: int) -> tuple[DataFrame, Column]:
     """Thresholds of each source, and the condition that a row gets one more copy."""
     targets = stored(source_targets(rows, weights, most).withColumn(
-        "whole", F.floor(F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0)) + 1e-12)
+        "whole", F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) + 1e-12)
     ).withColumn("budget", F.greatest(
         F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))), "targets")
     picked = F.lit(False)
@@ -112,7 +112,7 @@ def _fill(rows: DataFrame, weights: tuple[float, ...], most: int) -> tuple[DataF
         fits = state.withColumnRenamed("source", "own").drop("source_size", "target", "whole")
         left = rows.join(fits, F.col("source").eqNullSafe(F.col("own"))).where(
             ~picked & (F.col("size") <= F.col("budget")) & (F.col("size") > 0))
-    return state.withColumnRenamed("source", "own"), picked
+    return stored(state.withColumnRenamed("source", "own"), "mixture"), picked
 
 
 def _copies(rows: DataFrame, state: DataFrame, picked: Column) -> DataFrame:
