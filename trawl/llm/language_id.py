@@ -24,7 +24,7 @@ MARGIN = 1.5
 # Texts whose new words are costed together.
 TOGETHER = 200
 # Distinct words whose costs one Python worker remembers before the table starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 
 
 def _grams(words: list[str], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,9 +90,13 @@ class LanguageModel:
         n = len(self.languages)
         self.seen = [_Table(n, parts, 0.0) for parts in seen]
         self.weights = [_Table(n, parts, 1.0) for parts in weights]
-        self.words: dict[str, int] = {}
-        self.costs = np.zeros((REMEMBERED, n + 1), dtype=np.float32)
         self.scale, self.worst = 1.0, np.inf
+        self.forget()
+
+    def forget(self) -> None:
+        """Empty the table of known words; the next text starts a new one."""
+        self.words: dict[str, int] = {}
+        self.costs = np.zeros((0, len(self.languages) + 1), dtype=np.float32)
 
     def _learn_words(self, words: list[str]) -> None:
         """Put the cost of each word in every language into the table of known words."""
@@ -102,6 +106,8 @@ class LanguageModel:
             chance = self.seen[k](grams[k]) + self.weights[k](contexts[k]) * chance
         costs = np.add.reduceat(-np.log(np.maximum(chance, FLOOR)), np.cumsum(sizes) - sizes)
         at = len(self.words)
+        if at + len(words) > len(self.costs):
+            self.costs = np.resize(self.costs, (max(REMEMBERED, at + len(words)), self.costs.shape[1]))
         self.costs[at:at + len(words), :-1] = costs
         self.costs[at:at + len(words), -1] = sizes
         self.words.update(zip(words, range(at, at + len(words))))
@@ -163,6 +169,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     check = check[check["text"].str.contains(r"[^\W\d_]")]
     if len(check):
         model.calibrate(check["text"].tolist(), check["lang"].tolist())
+        model.forget()
     return model
 
 
@@ -184,6 +191,8 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                     held.value.prepare([t for t in part if t])
                 found += [held.value.predict(t) if held.value else (UNKNOWN, 0.0, False) for t in part]
             yield pd.DataFrame(found, columns=["lang_pred", "lang_score", "lang_accepted"])
+        if held.value:
+            held.value.forget()
 
     guessed = F.pandas_udf(guess, "lang_pred string, lang_score double, lang_accepted boolean")
     found = docs.withColumn("__lang", guessed.asNondeterministic()("text"))
