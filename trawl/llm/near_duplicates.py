@@ -142,7 +142,15 @@ def _verify(texts: DataFrame, signed: DataFrame, candidates: DataFrame, length:
 
 
 def without_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group; rows with a null ``doc_id`` all stay."""
-    kept = near_duplicates(docs, length, percent).where("kept AND doc_id IS NOT NULL").select("doc_id")
-    known = docs.join(kept.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.union(docs.where("doc_id IS NULL"))
+    """``docs`` with one document of each group, and one row of each repeated ``doc_id``.
+
+    Rows with a null ``doc_id`` all stay. What must go is stored first, so Spark knows its size
+    and moves the texts only if that is too large to broadcast.
+    """
+    groups = stored(near_duplicates(docs, length, percent), "groups")
+    dropped = stored(groups.where("NOT kept").select("doc_id").distinct(), "dropped")
+    repeated = stored(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count()
+                      .where("count > 1").select("doc_id"), "repeated")
+    left = docs.join(dropped, "doc_id", "left_anti")
+    again = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return left.join(repeated, "doc_id", "left_anti").union(again).select(*docs.columns)
