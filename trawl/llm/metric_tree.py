@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trawl.llm import vectors as V
 
 # Entries of a page.
-PAGE = 64
+PAGE = 512
 # Relative slack for rounding in distances, so no equal score is cut off.
 SLACK = 1e-9
 
