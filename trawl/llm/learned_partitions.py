@@ -18,7 +18,7 @@ SAMPLE, NEIGHBOURS = 6000, 10
 SPLITS = 4
 HIDDEN, STEPS, RATE = 128, 300, 0.01
 # Share of the sample's graph neighbours that the chosen number of partitions must hold.
-WANTED = 0.95
+WANTED = 0.97
 
 
 def neighbour_graph(unit: np.ndarray) -> np.ndarray:
