@@ -23,7 +23,9 @@ from tokenizers.models import BPE
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Words remembered by one Python worker before the table starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
+# Ids handed back to Spark together; bounds what a task holds besides its input.
+TOGETHER = 500_000
 # Characters that str.split() drops although they are not white space in Unicode.
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 _SPACE = regex.compile(r"\p{White_Space}+")
@@ -117,6 +119,14 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
+def _encoded(doc_ids: pa.Array, rows: list[tuple[np.ndarray, str]]) -> pa.RecordBatch:
+    ends = np.cumsum([0, *(len(ids) for ids, _ in rows)], dtype=np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([ids for ids, _ in rows])))
+    return pa.RecordBatch.from_arrays(
+        [doc_ids, lists, pa.array([text for _, text in rows], pa.string())],
+        names=["doc_id", "ids", "decoded"])
+
+
 def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``doc_id``, ``ids`` and the ``decoded`` text of every document.
 
@@ -129,16 +139,15 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = vocabulary(data.value)
         for batch in batches:
-            ids, ends, decoded = [], [0], []
-            for text in batch.column("text"):
+            first, held, rows = 0, 0, []
+            for at, text in enumerate(batch.column("text"), 1):
                 own = coder.encode(text.as_py() or "")
-                ids.append(np.array(own, dtype=np.int32))
-                ends.append(ends[-1] + len(own))
-                decoded.append(coder.decode(own))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), lists, pa.array(decoded, pa.string())],
-                names=["doc_id", "ids", "decoded"])
+                rows.append((np.array(own, dtype=np.int32), coder.decode(own)))
+                held += len(own)
+                if held >= TOGETHER or at == len(batch):
+                    yield _encoded(batch.column("doc_id").slice(first, len(rows)), rows)
+                    first, held, rows = at, 0, []
+        coder.words.clear()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         encode, "doc_id long, ids array<int>, decoded string")
