@@ -154,8 +154,7 @@ def resolve_links(links: DataFrame, base: str = "base_url", href: str = "href")
                  .drop(resolved))
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _outlinks_udf(bases: pd.Series, bodies: pd.Series) -> pd.Series:
+def _page_links(bases: pd.Series, bodies: pd.Series) -> pd.Series:
     out = []
     for base, body in zip(bases, bodies):
         if base is None or body is None:
@@ -170,6 +169,10 @@ def _outlinks_udf(bases: pd.Series, bodies: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
+# Spark would push filters on the links below the scan and run it again for them.
+_outlinks_udf = F.pandas_udf(_page_links, T.ArrayType(T.StringType())).asNondeterministic()
+
+
 def outlinks(base: Column, body: Column) -> Column:
     """Sorted distinct resolved links of ``body`` against ``base``.
 

@@ -182,14 +182,17 @@ def orphan_pages(sources: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _latest_links(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(latest classified row per URL, distinct http(s) links of latest successes)."""
-    latest = crawl.classify_responses(crawl.latest_by_url(snapshot)).cache()
-    pages = latest.where(F.col("status") == "Success")
-    found = crawl.collect_outlinks(pages, base="url", body="content")
+    """(latest outcome per URL, distinct http(s) links of latest successes).
+
+    Bodies are scanned once and left out of what is kept.
+    """
+    latest = crawl.classify_responses(crawl.latest_by_url(snapshot))
+    found = materialize(crawl.collect_outlinks(latest, base="url", body="content").select(
+        "url", "status", "http_status_code", "discovered_urls"))
     links = (found.select(F.col("url").alias("source_url"),
                           F.explode("discovered_urls").alias("target_url"))
                   .where(urls.is_http(F.col("target_url"))))
-    return latest, links
+    return found, links
 
 
 def broken_links(snapshot: DataFrame) -> DataFrame:
@@ -215,15 +218,17 @@ def dangling_targets(snapshot: DataFrame) -> DataFrame:
 
 def host_outlink_summary(pages: DataFrame) -> DataFrame:
     """Per host of the page URL: pages, distinct (page, link) edges and
-    distinct link targets."""
-    parsed = (crawl.normalize_urls(pages.withColumnRenamed("url", "url_raw"), "url_raw")
-              .where(F.col("url").isNotNull()))
-    linked = crawl.collect_outlinks(parsed, base="url", body="html")
-    per_page = linked.select("page_id", "host", F.col("n_links").cast("long").alias("n_links"))
-    targets = (linked.select("host", F.explode("discovered_urls").alias("target"))
-                     .groupBy("host").agg(F.count_distinct("target").alias("n_targets")))
-    counts = per_page.groupBy("host").agg(F.count("*").alias("n_pages"),
-                                          F.sum("n_links").cast("long").alias("n_edges"))
-    return (counts.join(targets, "host", "left")
-                  .select("host", "n_pages", "n_edges",
-                          F.coalesce("n_targets", F.lit(0)).cast("long").alias("n_targets")))
+    distinct link targets.
+
+    Pages are spread over the tasks before the HTML scan, which runs once. Links are counted per
+    host and target first, so a hot host is combined in many tasks.
+    """
+    parsed = crawl.normalize_urls(
+        pages.repartition("page_id").withColumnRenamed("url", "url_raw"), "url_raw").where(F.col("url").isNotNull())
+    links = crawl.collect_outlinks(parsed, base="url", body="html").select(
+        "host", F.posexplode_outer("discovered_urls").alias("pos", "target"))
+    targets = links.groupBy("host", "target").agg(
+        F.count("target").alias("n_edges"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_pages"))
+    return targets.groupBy("host").agg(
+        F.sum("n_pages").alias("n_pages"), F.sum("n_edges").alias("n_edges"),
+        F.count("target").alias("n_targets"))

@@ -38,12 +38,12 @@ class Index:
         postings = self.postings
         postings = (postings.repartitionByRange(partitions, "term") if partitions
                     else postings.repartitionByRange("term"))
-        postings.sortWithinPartitions("term", "doc_id").write.mode("overwrite").parquet(
+        postings.sortWithinPartitions("term", "doc_id").write.parquet(
             f"{path}/postings")
-        self.doc_stats.write.mode("overwrite").parquet(f"{path}/doc_stats")
-        self.doc_terms.write.mode("overwrite").parquet(f"{path}/doc_terms")
-        self.term_stats.write.mode("overwrite").parquet(f"{path}/term_stats")
-        self.corpus_stats.write.mode("overwrite").parquet(f"{path}/corpus_stats")
+        self.doc_stats.write.parquet(f"{path}/doc_stats")
+        self.doc_terms.write.parquet(f"{path}/doc_terms")
+        self.term_stats.write.parquet(f"{path}/term_stats")
+        self.corpus_stats.write.parquet(f"{path}/corpus_stats")
 
 
 def read_index(spark, path: str) -> Index:

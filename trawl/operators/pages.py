@@ -92,10 +92,11 @@ def store_content(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def write_content_store(store: DataFrame, path: str, prefix_len: int = 2) -> None:
     """Write the store partitioned by the first characters of the key, so a
-    read by key touches one folder."""
+    read by key touches one folder.  Large folders are written by several tasks;
+    ``path`` must not exist yet."""
     (store.withColumn("key_prefix", F.substring("content_key", 1, prefix_len))
-          .repartition("key_prefix")
-          .write.mode("overwrite").partitionBy("key_prefix").parquet(path))
+          .hint("rebalance", F.col("key_prefix"))
+          .write.partitionBy("key_prefix").parquet(path))
 
 
 def read_content(spark, path: str, keys: DataFrame) -> DataFrame:
@@ -157,23 +158,20 @@ def content_changes(snapshot: DataFrame, partitions: int | None = None) -> DataF
                        F.when(both, digest_now != F.col("p.digest")).alias("changed")))
 
 
-def latest_outcomes(snapshot: DataFrame) -> DataFrame:
-    """Per normalized URL its latest archive row, classified."""
-    latest = crawl.latest_by_url(snapshot)
-    return crawl.classify_responses(latest)
-
-
 def crawl_status_by_host(snapshot: DataFrame) -> DataFrame:
     """Per host: URLs by latest outcome, bytes of successful content and the
     latest fetch time."""
-    latest = crawl.normalize_urls(latest_outcomes(snapshot).drop("host"), "url")
+    sized = snapshot.select("fetch_id", "url", "fetched_at", "http_status_code",
+                            F.octet_length("body").alias("n_bytes"))
+    latest = crawl.normalize_urls(crawl.latest_by_url(sized), "url").withColumn(
+        "status", crawl.status_of(F.col("http_status_code")))
     return latest.groupBy("host").agg(
         F.count("*").alias("n_urls"),
         F.count_if(F.col("status") == "Success").alias("n_success"),
         F.count_if(F.col("status") == "HttpError").alias("n_http_error"),
         F.count_if(F.col("status") == "FetchError").alias("n_fetch_error"),
         F.coalesce(F.sum(F.when(F.col("status") == "Success",
-                                F.octet_length("content"))), F.lit(0)).cast("long")
+                                F.col("n_bytes"))), F.lit(0)).cast("long")
          .alias("success_bytes"),
         F.max("fetched_at").alias("last_fetched_at"),
     )

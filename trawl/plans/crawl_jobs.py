@@ -58,7 +58,8 @@ def extract_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pages_with_base(spark: SparkSession, folder: str) -> DataFrame:
-    snap = crawl.successful_pages(table(spark, folder, "fetch_snapshot"))
+    # Spread the bodies over the tasks before the HTML scan.
+    snap = crawl.successful_pages(table(spark, folder, "fetch_snapshot")).repartition("fetch_id")
     parsed = crawl.normalize_urls(snap.withColumnRenamed("url", "raw_url"), "raw_url")
     return parsed.withColumnRenamed("url", "base_url")
 
@@ -89,7 +90,7 @@ def encode_results(spark: SparkSession, folder: str) -> DataFrame:
     valid = wire.valid_results(decoded_results(spark, folder))
     messages = wire.encode_results(valid)
     out = work_path(spark, "encode_results")
-    messages.write.mode("overwrite").parquet(out)
+    messages.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -99,7 +100,7 @@ def crawl_queue_batch(spark: SparkSession, folder: str) -> DataFrame:
     results = crawl.crawl_pages(messages, table(spark, folder, "fetch_snapshot"))
     encoded = wire.encode_results(results, keep=("queue_partition", "queue_offset"))
     out = work_path(spark, "crawl_results")
-    encoded.write.mode("overwrite").parquet(out)
+    encoded.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -116,7 +117,7 @@ def write_quarantine(decoded: DataFrame, path: str) -> None:
     """Write the corrupt result messages with their raw value and position."""
     wire.corrupt_results(decoded).select(
         "topic", "queue_partition", "queue_offset", "enqueued_at", "corrupt"
-    ).write.mode("overwrite").parquet(path)
+    ).write.parquet(path)
 
 
 def page_table(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -130,7 +131,7 @@ def page_table(spark: SparkSession, folder: str) -> DataFrame | None:
 
 
 def _new_version(spark: SparkSession, merged: DataFrame, root: str) -> DataFrame:
-    merged.write.mode("overwrite").parquet(f"{root}/version=1")
+    merged.write.parquet(f"{root}/version=1")
     return spark.read.parquet(f"{root}/version=1").select(*pages.PAGE_COLUMNS)
 
 
@@ -170,7 +171,7 @@ def store_content(spark: SparkSession, folder: str) -> DataFrame:
     store, rows = pages.store_content(table(spark, folder, "crawled_pages"))
     root = work_path(spark, "content_store")
     pages.write_content_store(store, f"{root}/bodies")
-    rows.write.mode("overwrite").parquet(f"{root}/pages")
+    rows.write.parquet(f"{root}/pages")
     return spark.read.parquet(f"{root}/bodies").select("content_key", "source_url", "content")
 
 

@@ -17,7 +17,7 @@ def _edges(spark: SparkSession, folder: str) -> DataFrame:
 def link_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Page-level edges, written as the edge table."""
     out = work_path(spark, "link_graph")
-    _edges(spark, folder).write.mode("overwrite").parquet(out)
+    _edges(spark, folder).write.parquet(out)
     return spark.read.parquet(out)
 
 

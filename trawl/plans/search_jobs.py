@@ -61,7 +61,7 @@ def build_search_index(spark: SparkSession, folder: str) -> DataFrame:
     root = work_path(spark, "search_index")
     ix.write(root)
     meta = index.document_metadata(docs.join(ix.doc_stats.select("doc_id", "dl"), "doc_id"))
-    meta.write.mode("overwrite").parquet(f"{root}/doc_meta")
+    meta.write.parquet(f"{root}/doc_meta")
     return spark.read.parquet(f"{root}/postings").select("term", "doc_id", "tf", "dl")
 
 
@@ -70,7 +70,7 @@ def document_metadata(spark: SparkSession, folder: str) -> DataFrame:
     docs, ix = built_index(spark, folder)
     meta = index.document_metadata(docs.join(ix.doc_stats.select("doc_id", "dl"), "doc_id"))
     out = work_path(spark, "doc_meta")
-    meta.write.mode("overwrite").parquet(out)
+    meta.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -148,13 +148,13 @@ def compute_authority(spark: SparkSession, folder: str) -> DataFrame:
     docs, ix = built_index(spark, folder, newest)
     root = work_path(spark, "authority")
     edges = graph.link_graph(newest.where(F.col("status") == "Success"))
-    edges.write.mode("overwrite").parquet(f"{root}/edges")
+    edges.write.parquet(f"{root}/edges")
     edges = spark.read.parquet(f"{root}/edges")
     ranks, _ = graph.pagerank(graph.graph_nodes(edges), edges, 0.85, 10)
     meta = index.document_metadata(docs.join(ix.doc_stats.select("doc_id", "dl"), "doc_id"))
     with_auth = (meta.join(ranks.select(F.col("id").alias("doc_id"), "authority"), "doc_id", "left")
                      .withColumn("authority", F.coalesce("authority", F.lit(0.0))))
-    with_auth.write.mode("overwrite").parquet(f"{root}/doc_meta")
+    with_auth.write.parquet(f"{root}/doc_meta")
     return spark.read.parquet(f"{root}/doc_meta").select("doc_id", "title", "fetched_at",
                                                           "authority")
 
@@ -186,7 +186,7 @@ def answer_search_log(spark: SparkSession, folder: str) -> DataFrame:
     ix, meta, authority = search_tables(spark, folder)
     hits = search.search(ix, meta, table(spark, folder, "search_log"), authority)
     out = work_path(spark, "hits")
-    hits.write.mode("overwrite").parquet(out)
+    hits.write.parquet(out)
     return spark.read.parquet(out)
 
 

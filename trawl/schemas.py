@@ -68,6 +68,17 @@ QUEUE_LOG = T.StructType([
     T.StructField("client_id", T.StringType()),
 ])
 
+HTTP_EXCHANGES = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("http_status_code", T.IntegerType()),
+    T.StructField("headers", T.ArrayType(T.StructType([
+        T.StructField("name", T.StringType()), T.StructField("value", T.StringType())]))),
+    T.StructField("body", T.StringType()),
+    T.StructField("error", T.StringType()),
+])
+
 WEB_PAGES = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("url", T.StringType()),
@@ -96,6 +107,7 @@ TABLES = {
     "seed_list": SEED_LIST,
     "search_log": SEARCH_LOG,
     "queue_log": QUEUE_LOG,
+    "http_exchanges": HTTP_EXCHANGES,
     "pages": WEB_PAGES,
     "documents": DOCUMENTS,
 }
