@@ -7,7 +7,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from trawl.operators import index, search
+from trawl.operators import graph, index, search
 from trawl.plans import crawl_jobs, frontier_jobs, graph_jobs, queue_jobs, search_jobs
 
 
@@ -65,3 +65,13 @@ def test_same_result_for_any_partition_count(spark, sf0001, job):
 def test_time_filters_reach_the_scans(spark, sf0001):
     text = plan_text(crawl_jobs.page_table_as_of(spark, sf0001))
     assert "LessThan(fetched_at" in text and "LessThan(enqueued_at" in text
+
+
+def test_host_outlinks_scan_each_page_once(spark):
+    pages = spark.createDataFrame([
+        (1, "http://a.test/1", '<a href="/x">x</a><a href="/x">x</a><a href="/y">y</a>'),
+        (2, "http://a.test/2", '<a href="/x">x</a>'), (3, "http://b.test/", ""), (4, "http://b.test/", None),
+    ], "page_id long, url string, html string")
+    summary = graph.host_outlink_summary(pages)
+    assert summary._jdf.queryExecution().optimizedPlan().toString().count("_page_links(") == 1
+    assert sorted(map(tuple, summary.collect())) == [("a.test", 2, 3, 2), ("b.test", 2, 0, 0)]
