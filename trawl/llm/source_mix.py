@@ -11,8 +11,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A document's place is a 60-bit hash, searched 12 bits at a time.
 DIGIT_BITS = 12
 DIGITS = 5
-# Fills per source: each one uses what the fill before left over for documents that still fit.
-FILLS = 3
+# A document is placed on its own if it holds more than this share of the words left in its source.
+LONG = 1 / 9
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
@@ -94,30 +94,87 @@ def _placed(docs: DataFrame) -> DataFrame:
         "place": F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - DIGIT_BITS * DIGITS)})
 
 
-def _fill(rows: DataFrame, weights: tuple[float, ...], most: int) -> tuple[DataFrame, Column]:
-    """Thresholds of each source, and the condition that a row gets one more copy."""
-    targets = stored(source_targets(rows, weights, most).withColumn(
-        "whole", F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) + 1e-12)
-    ).withColumn("budget", F.greatest(
-        F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))), "targets")
-    picked = F.lit(False)
-    state, left = targets, rows.where("size > 0")
-    for number in range(FILLS):
-        step = _threshold(left.select("source", "size", "place"), state.select("source", "budget"))
-        room, below = f"room_{number}", f"below_{number}"
-        step = step.select(F.col("source").alias("own"), F.col("below").alias(below), "rest")
-        state = state.join(step, F.col("source").eqNullSafe(F.col("own"))).drop("own").withColumnRenamed(
-            "budget", room).withColumnRenamed("rest", "budget")
-        picked = picked | ((F.col("size") <= F.col(room)) & (F.col("place") < F.col(below)))
-        fits = state.withColumnRenamed("source", "own").drop("source_size", "target", "whole")
-        left = rows.join(fits, F.col("source").eqNullSafe(F.col("own"))).where(
-            ~picked & (F.col("size") <= F.col("budget")) & (F.col("size") > 0))
-    return stored(state.withColumnRenamed("source", "own"), "mixture"), picked
-
-
-def _copies(rows: DataFrame, state: DataFrame, picked: Column) -> DataFrame:
+def _set_apart(rows: DataFrame, targets: DataFrame, most: int) -> DataFrame:
+    """Decide on the longest documents of each source, one after the other.
+
+    A document that holds much of its source gets the number of copies closest to the source's own
+    ratio with which the others can still reach the target. Adds ``apart``, a map from places to
+    copies, and lowers ``size`` and ``target`` to what is left for all others. Every step takes
+    at least the share ``LONG`` of a source, so their number grows with the logarithm of its size.
+    """
+    kind = "map<long,int>"
+    state = targets.withColumns({"size": F.col("source_size"), "apart": F.create_map().cast(kind)})
+    places = rows.where("size > 0").groupBy("source", "place").agg(F.sum("size").alias("words"))
+    while True:
+        known = state.select(F.col("source").alias("own"), "apart", "size")
+        longest = (places.join(known, F.col("source").eqNullSafe(F.col("own")))
+                   .where((F.col("words") > LONG * F.col("size")) & ~F.map_contains_key("apart", F.col("place")))
+                   .groupBy("own").agg(F.max(F.struct("words", "place")).alias("long")))
+        longest = stored(longest, "longest")
+        if longest.isEmpty():
+            return state
+        words, others = F.col("long.words"), F.col("size") - F.col("long.words")
+        needed = F.ceil((F.col("target") - most * others) / words - 1e-9)
+        fitting = F.least(F.lit(most), F.floor(F.col("target") / words + 1e-9))
+        copies = F.least(fitting, F.greatest(needed, F.round(F.col("target") / F.col("size")))).cast("int")
+        state = stored(state.join(longest, F.col("source").eqNullSafe(F.col("own")), "left").select(
+            "source", "source_size", "goal",
+            F.when(F.col("long").isNull(), F.col("target")).otherwise(F.greatest(F.lit(0.0), F.least(
+                F.col("target") - copies * words, most * others.cast("double")))).alias("target"),
+            F.coalesce(others, "size").alias("size"),
+            F.when(F.col("long").isNull(), F.col("apart")).otherwise(
+                F.map_concat("apart", F.create_map("long.place", copies))).cast(kind).alias("apart")), "apart")
+
+
+def _extra(fills: str) -> Column:
+    """Copies that a row gets from the fills of its source."""
+    return F.size(F.filter(fills, lambda f: (F.col("place") >= f["start"]) & (F.col("place") < f["below"])
+                           & (F.col("size").between(f["least"], f["room"]))))
+
+
+def _fill(rows: DataFrame, weights: tuple[float, ...], most: int) -> DataFrame:
+    """Per source, the copies of its longest documents, the ``whole`` copies of all others and ``fills``.
+
+    A fill gives one more copy to the documents in a range of places that are no longer than its
+    room. It ends at the first document that is too long for what is left; the next fill goes on
+    behind it with shorter ones. After the last place, the documents that still fit get a further
+    copy, until none fits or all have ``most``.
+    """
+    targets = stored(source_targets(rows, weights, most), "targets").withColumn("goal", F.col("target"))
+    shares = _set_apart(rows, targets, most)
+    smallest = rows.where("size > 0").groupBy(F.col("source").alias("own")).agg(F.min("size").alias("smallest"))
+    whole = F.floor(F.coalesce(F.try_divide("target", "size"), F.lit(0.0)) + 1e-12)
+    state = stored(shares.join(smallest, F.col("source").eqNullSafe(F.col("own")), "left").select(
+        "source", "source_size", "goal", "apart", "smallest", whole.alias("whole"), whole.alias("level"),
+        F.greatest(F.lit(0.0), F.col("target") - whole * F.col("size")).alias("budget"),
+        F.lit(0).cast("long").alias("start"),
+        F.array().cast("array<struct<start:long,below:long,least:int,room:double>>").alias("fills")), "fills")
+    while not (going := state.where((F.col("level") < most) & (F.col("budget") >= F.col("smallest")))).isEmpty():
+        limits = going.select(F.col("source").alias("own"), "budget", "start", "apart")
+        fitting = rows.join(limits, F.col("source").eqNullSafe(F.col("own"))).where(
+            (F.col("size") > 0) & (F.col("size") <= F.col("budget")) & (F.col("place") >= F.col("start"))
+            & ~F.map_contains_key("apart", F.col("place"))).select("source", "size", "place")
+        step = _threshold(fitting, going.select("source", "budget")).select(
+            F.col("source").alias("own"), "below", "rest")
+        # Texts without words cost nothing; they take part in the first fill only.
+        fill = F.struct("start", "below", F.when(F.size("fills") == 0, 0).otherwise(1).alias("least"),
+                        F.col("budget").alias("room"))
+        ended = F.col("below") >= 2**(DIGIT_BITS * DIGITS)
+        state = stored(state.join(step, F.col("source").eqNullSafe(F.col("own")), "left").select(
+            "source", "source_size", "goal", "apart", "smallest", "whole",
+            (F.col("level") + F.when(ended, 1).otherwise(0)).alias("level"),
+            F.coalesce("rest", "budget").alias("budget"),
+            F.when(ended, 0).otherwise(F.coalesce(F.col("below") + 1, "start")).alias("start"),
+            F.when(F.col("below").isNull(), F.col("fills")).otherwise(
+                F.array_append("fills", fill)).alias("fills")), "fills")
+    return state.select(F.col("source").alias("own"), "source_size", F.col("goal").alias("target"),
+                        "apart", "whole", "fills")
+
+
+def _copies(rows: DataFrame, state: DataFrame) -> DataFrame:
     return rows.join(state, F.col("source").eqNullSafe(F.col("own"))).withColumn(
-        "copies", (F.col("whole") + F.when(picked, 1).otherwise(0)).cast("int"))
+        "copies", F.coalesce(F.try_element_at("apart", F.col("place")),
+                             F.col("whole") + _extra("fills")).cast("int"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
@@ -126,13 +183,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``copies`` (how
     often the mix repeats the document, 0 to ``most``) and ``taken`` words. Every document of a
-    source gets the whole copies its target allows; a hash of the row decides who gets one more,
-    up to a threshold that uses up the rest. Reruns agree. Null and blank texts have size 0 and a
+    source gets the whole copies its target allows; a hash of the row decides who gets more, up to
+    thresholds that use up the rest. Documents that hold much of their source are decided on first,
+    so that the others can make up for them. Reruns agree. Null and blank texts have size 0 and a
     null source is a source of its own. Rows that repeat number and text share their fate.
     """
     rows = stored(_placed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", "text"))
                   .drop("text"), "sizes")
-    return _copies(rows, *_fill(rows, weights, most)).select(
+    return _copies(rows, _fill(rows, weights, most)).select(
         "doc_id", "source", "size", "source_size", "target", "copies",
         (F.col("size") * F.col("copies")).alias("taken"))
 
@@ -141,7 +199,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
                     most: int = 3) -> DataFrame:
     """The mix itself: every document as often as ``mix_sources`` says, with its own columns."""
     own = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("document"))
-    state, picked = _fill(stored(_placed(own).select("source", "size", "place"), "sizes"), weights, most)
-    return (_copies(_placed(own), state, picked).where("copies > 0")
+    state = _fill(stored(_placed(own).select("source", "size", "place"), "sizes"), weights, most)
+    return (_copies(_placed(own), state).where("copies > 0")
             .select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy"))
             .select("document.*"))
