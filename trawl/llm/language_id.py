@@ -19,8 +19,8 @@ DISCOUNT = 0.75
 SAMPLE = 400
 # Probability of a character that no language has shown.
 FLOOR = 1e-6
-# A text is rejected if each of its characters costs this much more than the worst known texts.
-MARGIN = 1.5
+# A text is rejected if its characters cost this many times those of its language's worst known text.
+MARGIN = 1.1
 # Texts whose new words are costed together.
 TOGETHER = 200
 # Distinct words whose costs one Python worker remembers before the table starts anew.
@@ -90,7 +90,7 @@ class LanguageModel:
         n = len(self.languages)
         self.seen = [_Table(n, parts, 0.0) for parts in seen]
         self.weights = [_Table(n, parts, 1.0) for parts in weights]
-        self.scale, self.worst = 1.0, np.inf
+        self.scale, self.limits = 1.0, np.full(n, np.inf)
         self.forget()
 
     def forget(self) -> None:
@@ -136,13 +136,20 @@ class LanguageModel:
         return total[:-1] / max(total[-1], 1)
 
     def calibrate(self, texts: list[str], truth: list[str]) -> None:
-        """Fit the confidence's scale and the rejection limit on labelled texts."""
+        """Fit the confidence's scale and each language's rejection limit on labelled texts.
+
+        Texts that fit another language better than their label do not count for a limit. A
+        language without any text here gets the highest limit of the others.
+        """
         costs = np.array([self.entropies(t) for t in texts])
         right = np.array([self.languages.index(t) for t in truth])
         own = costs[np.arange(len(costs)), right]
         scales = 2.0 ** np.arange(-2, 7)
         loss = [np.mean(s * own + np.log(np.exp(-s * costs).sum(axis=1) + 1e-300)) for s in scales]
-        self.scale, self.worst = float(scales[int(np.argmin(loss))]), MARGIN * float(own.max())
+        self.scale = float(scales[int(np.argmin(loss))])
+        worst, fits = np.zeros(len(self.languages)), costs.argmin(axis=1) == right
+        np.maximum.at(worst, right[fits], own[fits])
+        self.limits = MARGIN * np.where(worst > 0, worst, worst.max() or np.inf)
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, confidence from 0 to 1 and whether the text is accepted."""
@@ -151,13 +158,13 @@ class LanguageModel:
         costs = self.entropies(text)
         best = int(np.argmin(costs))
         odds = np.exp(-self.scale * (costs - costs[best]))
-        return self.languages[best], float(1 / odds.sum()), bool(costs[best] <= self.worst)
+        return self.languages[best], float(1 / odds.sum()), bool(costs[best] <= self.limits[best])
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     """Models from ``doc_id``, ``text`` and ``lang``: about ``sample`` texts of each language.
 
-    A quarter of the sample calibrates the confidence and the rejection limit. Null texts and null
+    A quarter of the sample calibrates the confidence and the rejection limits. Null texts and null
     languages are left out; without any labelled text there is no model.
     """
     rows = sampled(labelled.where("text IS NOT NULL").select("doc_id", "text", "lang"), "lang", sample)
@@ -178,7 +185,8 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     The language with the lowest cost per character over the whole text wins, ties going to the
     first by name. Null texts, texts without a letter and all texts if there is no model are
-    ``und`` with a score of 0 and are rejected, and so are texts that fit no language at all.
+    ``und`` with a score of 0 and are rejected, and so are texts that cost more than
+    their language's limit.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
 
