@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,16 +14,36 @@ from xxhash import xxh3_128_digest
 from trawl.llm.common import components, stored
 from trawl.llm.shingles import mix, shingle_set, super_minhash
 
-# Two sets with a similarity of 0.85 share no band with probability (1 - 0.85^6)^20 < 0.0001.
-BANDS = 20
-ROWS = 6
+# Two sets that are just similar enough share no band with a probability below this.
+MISSED = 0.0001
+# Values per signature, unless even bands of one value need more.
+SIGNATURE = 120
 # Shingles that one verification task holds from each of its two blocks.
 BLOCK_SHINGLES = 2_000_000
 # Shingles signed together; bounds the memory of their permutations.
 CHUNK = 100_000
 
 
-def _sign(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+def banding(percent: int) -> tuple[int, int]:
+    """Bands, and rows in each, with which pairs of ``percent`` similarity are compared.
+
+    Such a pair shares no band with probability (1 - similarity^rows)^bands. More rows leave fewer
+    dissimilar pairs to compare, so as many are taken as the signature has values for.
+    """
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be from 1 to 100, not {percent}")
+    if percent == 100:
+        return 1, SIGNATURE
+    found = []
+    for rows in range(1, SIGNATURE + 1):
+        bands = math.floor(math.log(MISSED) / math.log1p(-(percent / 100) ** rows)) + 1
+        if found and bands * rows > SIGNATURE:
+            break
+        found.append((bands, rows))
+    return found[-1]
+
+
+def _sign(batches: Iterator[pd.DataFrame], length: int, percent: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         chunk, held = [], 0
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -30,19 +51,20 @@ def _sign(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame
             chunk.append((doc_id, shingles))
             held += len(shingles)
             if held >= CHUNK:
-                yield _signed(chunk)
+                yield _signed(chunk, percent)
                 chunk, held = [], 0
         if chunk:
-            yield _signed(chunk)
+            yield _signed(chunk, percent)
 
 
-def _signed(chunk: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
+def _signed(chunk: list[tuple[int, np.ndarray]], percent: int) -> pd.DataFrame:
+    n_bands, n_rows = banding(percent)
     sizes = np.array([len(s) for _, s in chunk])
     signature = super_minhash(np.concatenate([s for _, s in chunk]),
-                              np.repeat(np.arange(len(chunk)), sizes), len(chunk), BANDS * ROWS)
-    rows = signature.reshape(len(chunk), BANDS, ROWS)
-    bands = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(chunk), 1), dtype=np.uint64)
-    for k in range(ROWS):
+                              np.repeat(np.arange(len(chunk)), sizes), len(chunk), n_bands * n_rows)
+    rows = signature.reshape(len(chunk), n_bands, n_rows)
+    bands = np.arange(n_bands, dtype=np.uint64) + np.zeros((len(chunk), 1), dtype=np.uint64)
+    for k in range(n_rows):
         bands = mix(bands) + rows[:, :, k]
     return pd.DataFrame({
         "doc_id": [i for i, _ in chunk], "n_shingles": sizes,
@@ -98,7 +120,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.col("text").cast("binary").alias("text"))
     signed = stored(texts.mapInPandas(
-        lambda batches: _sign(batches, length),
+        lambda batches: _sign(batches, length, percent),
         "doc_id long, n_shingles long, content binary, bands array<long>"), "signatures")
     full = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = full.groupBy("content").agg(F.min("doc_id").alias("first"))
