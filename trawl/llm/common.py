@@ -62,6 +62,17 @@ def fold(column: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(column).cast("string")), F.lit(folds))
 
 
+def _place(key: str) -> Column:
+    """A number from 0 to 1 by which a row gets into a sample."""
+    return F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_003)) / 1_000_003
+
+
+def sample_of_each(df: DataFrame, by: str, rows: int, key: str = "doc_id") -> DataFrame:
+    """About ``rows`` rows for each value of ``by``, however many values there are; nulls are left out."""
+    counts = df.where(F.col(by).isNotNull()).groupBy(by).agg(F.count("*").alias("__count"))
+    return df.join(counts, by).where(_place(key) < rows / F.col("__count")).select(*df.columns)
+
+
 def sampled(df: DataFrame, by: str, rows: int, key: str = "doc_id") -> pd.DataFrame:
     """About ``rows`` rows for each value of ``by``, brought to the Spark driver to fit a model.
 
@@ -71,6 +82,5 @@ def sampled(df: DataFrame, by: str, rows: int, key: str = "doc_id") -> pd.DataFr
     """
     counts = df.where(F.col(by).isNotNull()).groupBy(by).count().orderBy(F.desc("count"), by).limit(GROUPS)
     shares = [F.when(F.col(by) == value, F.lit(rows / count)) for value, count in counts.collect()]
-    place = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_003)) / 1_000_003
-    taken = place < F.coalesce(*shares) if shares else F.lit(False)
+    taken = _place(key) < F.coalesce(*shares) if shares else F.lit(False)
     return df.where(taken).orderBy(by, key).toPandas()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawl.llm.common import sampled
+from trawl.llm.common import sample_of_each, stored
 from trawl.llm.shingles import mix
 
 UNKNOWN = "und"
@@ -21,10 +22,16 @@ SAMPLE = 400
 FLOOR = 1e-6
 # A text is rejected if its characters cost this many times those of its language's worst known text.
 MARGIN = 1.1
+# Factors of the costs that the confidence is chosen from.
+SCALES = 2.0 ** np.arange(-2, 7)
 # Texts whose new words are costed together.
 TOGETHER = 200
 # Distinct words whose costs one Python worker remembers before the table starts anew.
 REMEMBERED = 150_000
+# Languages whose values share one table; more would leave most of its cells empty.
+BLOCK = 8
+# Costs, of all languages together, that are worked out at once; ten times as many are remembered.
+CELLS = 1_000_000
 
 
 def _grams(words: list[str], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,48 +56,62 @@ def _grams(words: list[str], order: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return np.array(contexts), np.array(grams), sizes
 
 
-class _Table:
-    """Values per language in an array sorted by hash."""
+Parts = list[tuple[np.ndarray, np.ndarray]]
+
 
-    def __init__(self, languages: int, parts: list[tuple[np.ndarray, np.ndarray]], missing: float):
-        self.keys = np.unique(np.concatenate([k for k, _ in parts]))
-        self.values = np.full((len(self.keys) + 1, languages), missing)
-        for language, (keys, values) in enumerate(parts):
-            self.values[np.searchsorted(self.keys, keys), language] = values
+class _Table:
+    """Values per language in arrays sorted by hash, one for each block of languages."""
+
+    def __init__(self, parts: Parts, missing: float):
+        self.blocks = []
+        for start in range(0, len(parts), BLOCK):
+            block = parts[start:start + BLOCK]
+            keys = np.unique(np.concatenate([k for k, _ in block]))
+            values = np.full((len(keys) + 1, len(block)), missing)
+            for language, (own, found) in enumerate(block):
+                values[np.searchsorted(keys, own), language] = found
+            self.blocks.append((keys, values))
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return self.values[np.where(self.keys[at] == hashes, at, len(self.keys))]
+        found = []
+        for keys, values in self.blocks:
+            at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+            found.append(values[np.where(keys[at] == hashes, at, len(keys))])
+        return found[0] if len(found) == 1 else np.concatenate(found, axis=1)
+
+
+def fit(texts: list[str]) -> tuple[Parts, Parts]:
+    """The character model of one language: per order, chances of grams and weights of contexts."""
+    seen, weights = [], []
+    words, times = np.unique(np.concatenate(
+        [np.array(t.lower().split() or [""], dtype=object) for t in texts]), return_counts=True)
+    contexts, grams, sizes = _grams(words.tolist(), ORDER)
+    times = np.repeat(times, sizes).astype(float)
+    for k in range(ORDER):
+        keys, first, back = np.unique(grams[k], return_index=True, return_inverse=True)
+        if k == ORDER - 1:
+            counts = np.bincount(back, times)
+        else:  # lower orders count in how many longer grams a gram continues
+            longer = np.unique(grams[k + 1], return_index=True)[1]
+            counts = np.bincount(back[longer], minlength=len(keys)).astype(float)
+        around, where = np.unique(contexts[k][first], return_inverse=True)
+        total = np.bincount(where, counts)
+        kinds = np.bincount(where)
+        seen.append((keys, np.maximum(counts - DISCOUNT, 0) / total[where]))
+        weights.append((around, DISCOUNT * kinds / total))
+    return seen, weights
 
 
 class LanguageModel:
-    """One character model per language, all in shared tables."""
-
-    def __init__(self, texts: dict[str, list[str]]):
-        self.languages = sorted(texts)
-        seen, weights = [[] for _ in range(ORDER)], [[] for _ in range(ORDER)]
-        for language in self.languages:
-            words, times = np.unique(np.concatenate(
-                [np.array(t.lower().split() or [""], dtype=object) for t in texts[language]]),
-                return_counts=True)
-            contexts, grams, sizes = _grams(words.tolist(), ORDER)
-            times = np.repeat(times, sizes).astype(float)
-            for k in reversed(range(ORDER)):
-                keys, first, back = np.unique(grams[k], return_index=True, return_inverse=True)
-                if k == ORDER - 1:
-                    counts = np.bincount(back, times)
-                else:  # lower orders count in how many longer grams a gram continues
-                    longer = np.unique(grams[k + 1], return_index=True)[1]
-                    counts = np.bincount(back[longer], minlength=len(keys)).astype(float)
-                around, where = np.unique(contexts[k][first], return_inverse=True)
-                total = np.bincount(where, counts)
-                kinds = np.bincount(where)
-                seen[k].append((keys, np.maximum(counts - DISCOUNT, 0) / total[where]))
-                weights[k].append((around, DISCOUNT * kinds / total))
+    """The character models of all languages, in shared tables."""
+
+    def __init__(self, fitted: dict[str, tuple[Parts, Parts]]):
+        self.languages = sorted(fitted)
         n = len(self.languages)
-        self.seen = [_Table(n, parts, 0.0) for parts in seen]
-        self.weights = [_Table(n, parts, 1.0) for parts in weights]
+        self.seen = [_Table([fitted[x][0][k] for x in self.languages], 0.0) for k in range(ORDER)]
+        self.weights = [_Table([fitted[x][1][k] for x in self.languages], 1.0) for k in range(ORDER)]
         self.scale, self.limits = 1.0, np.full(n, np.inf)
+        self.remembered = max(4, min(REMEMBERED, 10 * CELLS // n))
         self.forget()
 
     def forget(self) -> None:
@@ -100,22 +121,24 @@ class LanguageModel:
 
     def _learn_words(self, words: list[str]) -> None:
         """Put the cost of each word in every language into the table of known words."""
-        contexts, grams, sizes = _grams(words, ORDER)
-        chance = np.full((grams.shape[1], len(self.languages)), FLOOR)
-        for k in range(ORDER):
-            chance = self.seen[k](grams[k]) + self.weights[k](contexts[k]) * chance
-        costs = np.add.reduceat(-np.log(np.maximum(chance, FLOOR)), np.cumsum(sizes) - sizes)
         at = len(self.words)
         if at + len(words) > len(self.costs):
-            self.costs = np.resize(self.costs, (max(REMEMBERED, at + len(words)), self.costs.shape[1]))
-        self.costs[at:at + len(words), :-1] = costs
-        self.costs[at:at + len(words), -1] = sizes
+            self.costs = np.resize(self.costs, (max(self.remembered, at + len(words)), self.costs.shape[1]))
+        step = max(1, CELLS // len(self.languages))
+        for start in range(0, len(words), step):
+            contexts, grams, sizes = _grams(words[start:start + step], ORDER)
+            chance = np.full((grams.shape[1], len(self.languages)), FLOOR)
+            for k in range(ORDER):
+                chance = self.seen[k](grams[k]) + self.weights[k](contexts[k]) * chance
+            rows = self.costs[at + start:at + start + len(sizes)]
+            rows[:, :-1] = np.add.reduceat(-np.log(np.maximum(chance, FLOOR)), np.cumsum(sizes) - sizes)
+            rows[:, -1] = sizes
         self.words.update(zip(words, range(at, at + len(words))))
 
     def prepare(self, texts: list[str]) -> None:
         """Learn the costs of all new words of several texts together."""
         new = {w for t in texts for w in t.lower().split() if w not in self.words}
-        if len(self.words) + len(new) > REMEMBERED:
+        if len(self.words) + len(new) > self.remembered:
             self.words.clear()
         elif new:
             self._learn_words(list(new))
@@ -124,32 +147,33 @@ class LanguageModel:
         """Cost per character in each language, over the whole text."""
         words = text.lower().split()
         total = np.zeros(len(self.languages) + 1)
-        for start in range(0, len(words), REMEMBERED // 4):
-            part = words[start:start + REMEMBERED // 4]
+        for start in range(0, len(words), self.remembered // 4):
+            part = words[start:start + self.remembered // 4]
             if not self.words.keys() >= (kinds := set(part)):
                 new = [w for w in kinds if w not in self.words]
-                if len(self.words) + len(new) > REMEMBERED:
+                if len(self.words) + len(new) > self.remembered:
                     self.words.clear()
                     new = list(kinds)
                 self._learn_words(new)
             total += self.costs[list(map(self.words.__getitem__, part))].sum(axis=0, dtype=float)
         return total[:-1] / max(total[-1], 1)
 
-    def calibrate(self, texts: list[str], truth: list[str]) -> None:
-        """Fit the confidence's scale and each language's rejection limit on labelled texts.
+    def judge(self, text: str, truth: str) -> tuple[float, bool, list[float]]:
+        """Cost of a labelled text in its language, whether none is cheaper, and the loss at each of ``SCALES``."""
+        costs, right = self.entropies(text), self.languages.index(truth)
+        odds = np.exp(-SCALES[:, None] * (costs - costs.min())).sum(axis=1)
+        return (float(costs[right]), bool(costs.argmin() == right),
+                (SCALES * (costs[right] - costs.min()) + np.log(odds)).tolist())
+
+    def calibrate(self, judged: pd.DataFrame) -> None:
+        """Fit the confidence's scale and each language's rejection limit on judged texts.
 
         Texts that fit another language better than their label do not count for a limit. A
         language without any text here gets the highest limit of the others.
         """
-        costs = np.array([self.entropies(t) for t in texts])
-        right = np.array([self.languages.index(t) for t in truth])
-        own = costs[np.arange(len(costs)), right]
-        scales = 2.0 ** np.arange(-2, 7)
-        loss = [np.mean(s * own + np.log(np.exp(-s * costs).sum(axis=1) + 1e-300)) for s in scales]
-        self.scale = float(scales[int(np.argmin(loss))])
-        worst, fits = np.zeros(len(self.languages)), costs.argmin(axis=1) == right
-        np.maximum.at(worst, right[fits], own[fits])
-        self.limits = MARGIN * np.where(worst > 0, worst, worst.max() or np.inf)
+        self.scale = float(SCALES[np.argmin(np.mean(judged["loss"].tolist(), axis=0))])
+        worst = judged[judged["fits"]].groupby("lang")["cost"].max().reindex(self.languages)
+        self.limits = MARGIN * worst.fillna(worst.max()).fillna(np.inf).to_numpy()
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, confidence from 0 to 1 and whether the text is accepted."""
@@ -164,19 +188,39 @@ class LanguageModel:
 def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     """Models from ``doc_id``, ``text`` and ``lang``: about ``sample`` texts of each language.
 
-    A quarter of the sample calibrates the confidence and the rejection limits. Null texts and null
-    languages are left out; without any labelled text there is no model.
+    Each language is fitted in a Spark task of its own, so there may be any number of them. A quarter
+    of each sample calibrates the confidence and the rejection limits. Null texts and null languages
+    are left out; without any labelled text there is no model.
     """
-    rows = sampled(labelled.where("text IS NOT NULL").select("doc_id", "text", "lang"), "lang", sample)
-    if rows.empty:
+    def learn(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("doc_id", kind="stable")
+        aside = np.arange(len(rows)) % 4 == 3
+        check = rows["text"][aside if aside.any() else ~aside]
+        return pd.DataFrame({
+            "lang": rows["lang"].iloc[:1], "model": [pickle.dumps(fit(rows["text"][~aside].tolist()))],
+            "texts": [check[check.str.contains(r"[^\W\d_]")].tolist()]})
+
+    texts = labelled.where("text IS NOT NULL").select("doc_id", "text", "lang")
+    fitted = stored(sample_of_each(texts, "lang", sample).groupBy("lang").applyInPandas(
+        learn, "lang string, model binary, texts array<string>"), "languages")
+    # One part after the other, as all together can exceed what Spark sends to its driver at once.
+    models = {r.lang: pickle.loads(r.model) for r in fitted.select("lang", "model").toLocalIterator()}
+    if not models:
         return None
-    aside = rows.groupby("lang").cumcount() % 4 == 3
-    model = LanguageModel(rows[~aside].groupby("lang")["text"].apply(list).to_dict())
-    check = rows[aside] if aside.any() else rows
-    check = check[check["text"].str.contains(r"[^\W\d_]")]
-    if len(check):
-        model.calibrate(check["text"].tolist(), check["lang"].tolist())
-        model.forget()
+    model = LanguageModel(models)
+    held = labelled.sparkSession.sparkContext.broadcast(model)
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = [(x, *held.value.judge(t, x)) for x, t in zip(rows["lang"], rows["text"])]
+            yield pd.DataFrame(found, columns=["lang", "cost", "fits", "loss"])
+        held.value.forget()
+
+    judged = fitted.select("lang", F.explode("texts").alias("text")).mapInPandas(
+        judge, "lang string, cost double, fits boolean, loss array<double>").toPandas()
+    held.unpersist()
+    if len(judged):
+        model.calibrate(judged)
     return model
 
 
