@@ -70,7 +70,8 @@ def _place(key: str) -> Column:
 def sample_of_each(df: DataFrame, by: str, rows: int, key: str = "doc_id") -> DataFrame:
     """About ``rows`` rows for each value of ``by``, however many values there are; nulls are left out."""
     counts = df.where(F.col(by).isNotNull()).groupBy(by).agg(F.count("*").alias("__count"))
-    return df.join(counts, by).where(_place(key) < rows / F.col("__count")).select(*df.columns)
+    # Sent to all tasks, so that rows are left out before any of them move.
+    return df.join(F.broadcast(counts), by).where(_place(key) < rows / F.col("__count")).select(*df.columns)
 
 
 def sampled(df: DataFrame, by: str, rows: int, key: str = "doc_id") -> pd.DataFrame:
