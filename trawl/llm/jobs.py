@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawl.llm import (bpe, language_id, learned_partitions, main_text, metric_tree,
-                       near_duplicates, secret_scan, source_mix, toxicity, url_rules)
+from trawl.llm import (bpe, importance, language_id, lattice_links, learned_partitions, main_text,
+                       metric_tree, near_duplicates, secret_scan, source_mix, toxicity, url_rules)
 from trawl.llm.common import fold, table
 
 
@@ -86,3 +86,13 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors linked by a cosine of at least 0.95, with each vector's number of links."""
+    return lattice_links.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words are like those of ``benchmark``."""
+    return importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
