@@ -107,6 +107,35 @@ def test_malformed_results_are_corrupt(spark):
     assert got[8].content is None
 
 
+def test_repeated_fields_of_results(spark):
+    # Made-up messages that repeat fields; only the four known ones may not repeat.
+    start = '{"source_url": "https://a.test/", "status": "Success", "content": "c", "discovered_urls": []'
+    values = [start + ', "x": 1, "x": 2}', start + ', "x": {"y": 1, "y": [2, {}]}}', start + ', "status": "Success"}',
+              start + ', "c\\u006fntent": "d"}', start.replace('"Success"', '{"HttpError": 404, "HttpError": 404}') + "}",
+              start + "} x", start + "}, {}", start.replace('"c"', "7") + "}", start.replace('"c"', "NaN") + "}", "[" + start + "}]",
+              " " + start + "}\n", "{}", "", start.replace('"', "'") + "}", start.replace('"c"', "true") + "}"]
+    rows = [(None, v.encode(), "crawl-results", 0, i, T0) for i, v in enumerate(values)]
+    got = wire.decode_results(spark.createDataFrame(rows, schemas.MESSAGE)).where("corrupt IS NULL").collect()
+    assert [(r.queue_offset, r.status, r.content) for r in got] == [(i, "Success", "c") for i in (0, 1, 10)]
+
+
+def test_quarantine_tells_what_is_wrong(spark):
+    # Made-up broken messages; the first one's page has a newer valid result.
+    good = '{"source_url": "https://a.test/", "status": "Success", "content": null, "discovered_urls": []}'
+    values = [(b"https://a.test/", b"\xff{}"), (b"https://b.test/", good[:-9].encode()), (b"\xff", b'{"status": 1}'),
+              (b"https://a.test/", good.encode()), (b"https://a.test/", b"[1]"), (b"k", b""), (b"k", b"7 7"),
+              (b"k", b'{"status": {"HttpError": 1, "HttpError": 2}}')]
+    rows = [(k, v, "crawl-results", 0, i, T0 + dt.timedelta(hours=i)) for i, (k, v) in enumerate(values)]
+    messages = spark.createDataFrame(rows + rows[:2], schemas.MESSAGE)
+    got = {r.queue_offset: (r.reason, r.source_url, r.recovered, bytes(r.value)) for r in wire.quarantine(messages).collect()}
+    assert wire.quarantine(messages).count() == 7
+    a, b = "https://a.test/", "https://b.test/"
+    assert {i: r[:3] for i, r in got.items()} == {
+        0: ("encoding", a, True), 1: ("syntax", b, False), 2: ("schema", None, False), 4: ("schema", a, False),
+        5: ("syntax", "k", False), 6: ("syntax", "k", False), 7: ("schema", "k", False)}
+    assert all(got[i][3] == values[i][1] for i in got)
+
+
 def test_live_fetch_with_a_fetch_function(spark):
     # Made-up pages served by a fake fetch function instead of the network.
     site = {"https://a.test/": (200, '<a href="/b">b</a>', None),

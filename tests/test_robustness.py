@@ -9,7 +9,10 @@ from trawl import schemas
 from trawl.functions import markup, urls
 from trawl.operators import index, search, wire
 from trawl.plans import crawl_jobs, frontier_jobs
-from trawl.streaming.store_stream import COLUMNS, BucketedTable, bucket_of
+from trawl.streaming.change_log import ChangeLog
+
+
+LONG = 21_000_000
 
 
 def _message(spark, **fields):
@@ -18,20 +21,26 @@ def _message(spark, **fields):
     return spark.createDataFrame([row], schemas.MESSAGE)
 
 
-def test_content_longer_than_a_variant_is_valid(spark):
-    page = "x" * 21_000_000
-    ok = _message(spark, source_url="http://a.test/", status="Success", content=page,
-                  discovered_urls=["http://b.test/"])
-    row = wire.decode_results(ok).select("status", F.length("content").alias("n"), "discovered_urls",
-                                         "corrupt").first()
-    assert (row.status, row.n, row.discovered_urls, row.corrupt) == (
-        "Success", len(page), ["http://b.test/"], None)
+def _filled(messages):
+    """The messages with a very long text, made on the executors, in place of LONG."""
+    parts = F.split(F.col("value").cast("string"), "LONG")
+    return messages.withColumn("value", F.concat(parts[0], F.repeat(F.lit("x"), LONG), parts[1]).cast("binary"))
+
+
+def _decoded(messages):
+    return wire.decode_results(messages).select(
+        "status", F.length("content").alias("n"), "discovered_urls", F.length("corrupt").alias("bad")).first()
 
 
-def test_long_content_that_is_no_string_is_corrupt(spark):
-    bad = _message(spark, source_url="http://a.test/", status="Success", content={"a": "x" * 21_000_000},
-                   discovered_urls=[])
-    assert wire.decode_results(bad).where(F.col("corrupt").isNotNull()).count() == 1
+def test_very_long_results_follow_the_same_rules(spark):
+    fields = {"source_url": "http://a.test/", "status": "Success", "discovered_urls": ["http://b.test/"]}
+    row = _decoded(_filled(_message(spark, content="LONG", **fields)))
+    assert tuple(row) == ("Success", LONG, ["http://b.test/"], None)
+    for content in ({"a": "LONG"}, ["LONG"]):
+        row = _decoded(_filled(_message(spark, content=content, **fields)))
+        assert row.status is None and row.bad > LONG
+    ignored = _decoded(_filled(_message(spark, content="c", extra="LONG", **fields)))
+    assert tuple(ignored) == ("Success", 1, ["http://b.test/"], None)
 
 
 def test_references_in_attributes_stay_as_written():
@@ -81,17 +90,17 @@ def test_crawl_without_seeds_is_empty(spark, scratch, sf0001):
     assert frontier_jobs.crawl_rounds(spark, folder).count() == 0
 
 
-def test_interrupted_write_leaves_the_page_table_as_it_was(spark, scratch):
-    table = BucketedTable(spark, f"{scratch}/pages", 4)
-    rows = spark.range(20).select(
-        F.concat(F.lit("http://a.test/"), "id").alias("source_url"), F.lit("old").alias("content"),
-        F.lit(200).alias("http_status_code"), F.current_timestamp().alias("fetched_at"),
-        F.col("id").alias("seq"), F.lit(0).alias("is_change"), F.lit(-1).alias("queue_partition"))
-    table.write(rows)
-    # A version whose head was never written, as after a crash between the two.
-    part = rows.limit(3).withColumn("content", F.lit("half")).select(*COLUMNS)
-    part.withColumn("bucket", bucket_of(F.col("source_url"), 4)).write.partitionBy("bucket").parquet(
-        f"{scratch}/pages/v1")
-    assert table.read().where("content = 'old'").count() == 20
-    table.write(rows.withColumn("content", F.lit("new")))
-    assert table.read().where("content = 'new'").count() == 20 == table.read().count()
+def test_change_log_keeps_the_newest_rows_through_replays_and_compaction(spark, scratch):
+    log = ChangeLog(spark, f"{scratch}/log", "url string, at int", lambda rows: rows.groupBy("url").agg(F.max("at").alias("at")))
+    batch = lambda *rows: spark.createDataFrame(rows, "url string, at int")
+    read = lambda: {r.url: r.at for r in log.read().collect()}
+    assert read() == {}
+    log.start_from(batch(("a", 0), ("b", 0)))
+    log.append(batch(("a", 5)), 0)
+    log.append(batch(("a", 3), ("c", 1)), 1)
+    assert read() == {"a": 5, "b": 0, "c": 1}
+    log.compact(2)
+    log.append(batch(("a", 3), ("c", 1)), 1)  # a replay of a batch that the base covers
+    log.append(batch(("b", 9)), 2)
+    assert read() == {"a": 5, "b": 9, "c": 1}
+    assert sorted(os.listdir(f"{scratch}/log/log")) == ["batch=0", "batch=1", "batch=2"]

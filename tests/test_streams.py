@@ -6,14 +6,16 @@ same checkpoint (a stop and a restart), and compares the final output with
 the batch job over the whole table.
 """
 
+import datetime as dt
 import json
 
 import pytest
 from pyspark.sql import functions as F
 
-from trawl.plans import crawl_jobs, frontier_jobs, queue_jobs, search_jobs
-from trawl.streaming import (crawl_stream, frontier_stream, index_stream, metrics_stream,
-                             store_stream)
+from trawl import schemas
+from trawl.plans import crawl_jobs, frontier_jobs, graph_jobs, queue_jobs, search_jobs
+from trawl.streaming import (crawl_stream, frontier_stream, index_stream, link_stream,
+                             metrics_stream, store_stream)
 
 STATIC = ["url_queue", "fetch_snapshot", "result_queue", "crawled_pages", "seen_urls",
           "robots_txt", "seed_list", "search_log", "queue_log"]
@@ -64,6 +66,40 @@ def test_store_stream_equals_batch(spark, sf001, scratch):
     assert _rows(got, cols) == _rows(want, cols)
 
 
+def test_link_stream_equals_batch(spark, sf001, scratch):
+    got = _run_twice(spark, scratch, "result_queue", sf001, link_stream.link_graph_stream)
+    assert _rows(got, ["src", "dst"]) == _rows(graph_jobs.link_graph(spark, sf001), ["src", "dst"])
+
+
+def test_newest_result_takes_back_links(spark, scratch):
+    # Made-up results, one file each, that arrive out of order.
+    def result(at, url, links, status="Success"):
+        value = json.dumps({"source_url": url, "status": status, "content": None, "discovered_urls": links})
+        when = dt.datetime(2026, 3, 1, at, tzinfo=dt.timezone.utc)
+        row = (None, value.encode(), "crawl-results", 0, at, when)
+        spark.createDataFrame([row], schemas.MESSAGE).coalesce(1).write.mode("append").parquet(
+            f"{scratch}/tables/result_queue.parquet")
+
+    def edges():
+        got = link_stream.link_graph_stream(spark, f"{scratch}/tables", root=f"{scratch}/job", compact_every=2)
+        return {(r.src[-1], r.dst[-1]) for r in got.collect()}
+
+    a, b, c, x = (f"http://h.test/{k}" for k in "abcx")
+    result(5, a, [b, c, "mailto:q@h.test"])
+    result(5, b, [b])
+    assert edges() == {("a", "b"), ("a", "c"), ("b", "b")}
+    result(6, a, [c])
+    assert edges() == {("a", "c"), ("b", "b")}
+    result(4, a, [x])  # late and older
+    assert edges() == {("a", "c"), ("b", "b")}
+    result(9, a, [], {"HttpError": 410})
+    assert edges() == {("b", "b")}
+    result(8, a, [x])  # older than the failure
+    assert edges() == {("b", "b")}
+    result(10, a, [a])
+    assert edges() == {("a", "a"), ("b", "b")}
+
+
 def test_frontier_stream_equals_filter(spark, sf001, scratch):
     got = _run_twice(spark, scratch, "result_queue", sf001, frontier_stream.frontier_stream)
     want = frontier_jobs.filter_unseen(spark, sf001)

@@ -65,41 +65,55 @@ def latest_by_url(snapshot: DataFrame, order: tuple[str, ...] = ("fetched_at", "
     return best.select("url", *[F.col(f"r.{c}").alias(c) for c in cols + ["raw_url"]])
 
 
-def archive_index(snapshot: DataFrame) -> DataFrame:
-    """The archive reduced to one row per normalized URL, ready for lookups."""
-    return (latest_by_url(snapshot)
-            .select(F.col("url").alias("__url"),
-                    F.col("http_status_code").alias("__code"),
-                    F.col("body").alias("__body"),
-                    F.col("error").alias("__error")))
+def archive_heads(snapshot: DataFrame) -> DataFrame:
+    """The latest answer of each normalized URL, without its body: ``url``, ``fetch_id``,
+    ``http_status_code`` and ``error``.  Bodies take no part in finding the latest row."""
+    return latest_by_url(snapshot.select("fetch_id", "url", "fetched_at", "http_status_code", "error")
+                         ).select("url", "fetch_id", "http_status_code", "error")
 
 
-def fetch_pages(urls_df: DataFrame, snapshot: DataFrame | None = None,
-                archive: DataFrame | None = None) -> DataFrame:
-    """Look every URL up in the response archive; no retry.
+def archived_answers(urls_df: DataFrame, snapshot: DataFrame, heads: DataFrame | None = None) -> DataFrame:
+    """The latest archived answer of each URL in ``urls_df``: ``url``, ``http_status_code``,
+    ``body`` and ``error``, one row per URL.
+
+    Only bodies of these URLs are joined.  The small rows are dealt out over all tasks first, so
+    that work on the bodies is spread even if the archive is one file.  ``heads`` (from
+    ``archive_heads``) may be passed when the same archive is used many times.
+    """
+    heads = archive_heads(snapshot) if heads is None else heads
+    tasks = int(snapshot.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = heads.join(urls_df.select("url"), "url", "left_semi").repartition(tasks, "fetch_id")
+    return wanted.join(snapshot.select("fetch_id", "body"), "fetch_id").select(
+        "url", "http_status_code", "body", "error")
 
-    ``urls_df`` carries ``url`` and ``url_error`` from ``normalize_urls``.
-    Adds ``http_status_code``, ``body`` and ``error``.  An unparsable URL keeps
-    its parse error; a URL missing from the archive gets
-    ``Request error: not in snapshot``; an archived transport failure gets
-    ``Request error: <reason>``.  The archive is first reduced to one row per
-    URL, so the left join never multiplies input rows.  A prepared
-    ``archive`` (from ``archive_index``) may be passed instead of ``snapshot``.
+
+def with_answers(urls_df: DataFrame, answers: DataFrame) -> DataFrame:
+    """Give every row of ``urls_df`` the answer of its URL; no row is lost or repeated.
+
+    ``urls_df`` carries ``url`` and ``url_error`` from ``normalize_urls``.  An unparsable URL keeps
+    its parse error; a URL without an answer gets ``Request error: not in snapshot``; a transport
+    failure gets ``Request error: <reason>``.  Other columns of ``answers`` are kept.
     """
-    if archive is None:
-        archive = archive_index(snapshot)
-    joined = urls_df.join(archive, F.col("url") == F.col("__url"), "left")
-    found = F.col("__url").isNotNull()
+    named = answers.select(F.col("url").alias("__url"), F.col("http_status_code").alias("__code"),
+                           F.col("error").alias("__error"),
+                           *[c for c in answers.columns if c not in ("url", "http_status_code", "error")])
+    # Unparsable URLs match nothing; a key of their own keeps them from meeting in one task.
+    key = F.coalesce(F.col("url"), F.xxhash64(*urls_df.columns).cast("string"))
+    joined = urls_df.join(named, key == F.col("__url"), "left")
     error = (F.when(F.col("url_error").isNotNull(), F.col("url_error"))
-              .when(~found, F.lit(NOT_IN_SNAPSHOT))
+              .when(F.col("__url").isNull(), F.lit(NOT_IN_SNAPSHOT))
               .when(F.col("__code").isNull(),
                     F.concat(F.lit(REQUEST_ERROR), F.coalesce(F.col("__error"), F.lit("")))))
-    ok = F.col("url_error").isNull() & found & F.col("__code").isNotNull()
-    return (joined
-            .withColumn("http_status_code", F.when(ok, F.col("__code")))
-            .withColumn("body", F.when(ok, F.col("__body")))
-            .withColumn("error", error)
-            .drop("__url", "__code", "__body", "__error"))
+    return (joined.withColumn("http_status_code", F.col("__code")).withColumn("error", error)
+                  .drop("__url", "__code", "__error"))
+
+
+def fetch_pages(urls_df: DataFrame, snapshot: DataFrame, heads: DataFrame | None = None) -> DataFrame:
+    """Look every URL up in the response archive; no retry.
+
+    Adds ``http_status_code``, ``body`` and ``error``; see ``with_answers``.
+    """
+    return with_answers(urls_df, archived_answers(urls_df, snapshot, heads))
 
 
 def status_of(code: Column) -> Column:
@@ -189,32 +203,37 @@ def collect_outlinks(pages: DataFrame, base: str = "base_url", body: str = "body
                  .withColumn("n_links", F.size("discovered_urls")))
 
 
+def with_links(answers: DataFrame, base: str = "url") -> DataFrame:
+    """Add ``discovered_urls``: the links of successful answers, resolved against ``base``."""
+    success = status_of(F.col("http_status_code")) == "Success"
+    return answers.withColumn("discovered_urls", outlinks(
+        F.when(success, F.col(base)), F.when(success, F.col("body"))))
+
+
+def results_of(asked: DataFrame, answers: DataFrame, *columns: str) -> DataFrame:
+    """One crawl result for each row of ``asked``: ``columns``, ``status``, ``http_status_code``,
+    ``error``, ``content`` and ``discovered_urls`` (empty, never NULL)."""
+    return classify(with_answers(asked, answers)).select(
+        *columns, "status", "http_status_code", "error", "content",
+        F.coalesce("discovered_urls", F.array().cast("array<string>")).alias("discovered_urls"))
+
+
 def crawl_pages(messages: DataFrame, snapshot: DataFrame | None = None,
                 fetcher: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]] | None = None,
-                archive: DataFrame | None = None) -> DataFrame:
+                heads: DataFrame | None = None) -> DataFrame:
     """Crawl every decodable message: one result per message, repeats kept.
 
     Fetches come from the archive ``snapshot`` or, when given, from
     ``fetcher`` (see ``fetch_live``).  Output columns: the message columns
     except key/value, then ``source_url`` (verbatim), ``status``,
     ``http_status_code``, ``error``, ``content`` and ``discovered_urls``
-    (resolved against the source URL; empty unless ``Success``).
+    (resolved against the source URL; empty unless ``Success``).  Each page is
+    scanned for links once, however many messages ask for it.
     """
-    decoded = normalize_urls(decode_url_messages(messages))
-    if fetcher is not None:
-        fetched = fetch_live(decoded, fetcher)
-    else:
-        fetched = fetch_pages(decoded, snapshot, archive)
-    classified = classify(fetched)
-    success = F.col("status") == "Success"
-    links = outlinks(F.when(success, F.col("url")), F.when(success, F.col("content")))
+    asked = normalize_urls(decode_url_messages(messages))
+    answers = live_answers(asked, fetcher) if fetcher else archived_answers(asked, snapshot, heads)
     keep = [c for c in messages.columns if c not in ("key", "value")]
-    return classified.select(
-        *keep, "source_url", "status",
-        F.col("http_status_code"), "error", "content",
-        F.when(success, F.coalesce(links, F.array().cast("array<string>")))
-         .otherwise(F.array().cast("array<string>")).alias("discovered_urls"),
-    )
+    return results_of(asked, with_links(answers), *keep, "source_url")
 
 
 FETCH_SCHEMA = "url string, http_status_code int, body string, error string"
@@ -249,9 +268,9 @@ def paced(fetch_one: Callable[[str], tuple[int | None, str | None, str | None]]
     return run
 
 
-def fetch_live(urls_df: DataFrame,
-               fetcher: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
-               partitions: int | None = None) -> DataFrame:
+def live_answers(urls_df: DataFrame,
+                 fetcher: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+                 partitions: int | None = None) -> DataFrame:
     """Fetch distinct URLs with a caller-supplied function on the executors.
 
     ``fetcher`` receives batches with ``url`` (and ``offset_s`` when the
@@ -259,17 +278,18 @@ def fetch_live(urls_df: DataFrame,
     http_status_code, body, error`` (error NULL on success); ``paced`` builds
     one from a per-URL function.  URLs are grouped by host so one task talks
     to one host at a time.  Fetching has side effects, so the responses are
-    materialized once (a task retry refetches only that task's URLs) and then
-    joined back to every input row like the archive.
+    materialized once (a task retry refetches only that task's URLs).
     """
     cols = ["url", "host"] + (["offset_s"] if "offset_s" in urls_df.columns else [])
     targets = urls_df.where(F.col("url").isNotNull()).select(*cols).dropDuplicates(["url"])
     targets = targets.repartition(partitions, "host") if partitions else targets.repartition("host")
     order = ["host"] + (["offset_s"] if "offset_s" in cols else []) + ["url"]
     feed = targets.sortWithinPartitions(*order).select(*[c for c in cols if c != "host"])
-    responses = materialize(feed.mapInPandas(fetcher, FETCH_SCHEMA))
-    snapshot_like = responses.select(
-        F.lit(0).cast("long").alias("fetch_id"), "url",
-        F.lit(None).cast("timestamp").alias("fetched_at"),
-        "http_status_code", "body", "error")
-    return fetch_pages(urls_df, snapshot_like)
+    return materialize(feed.mapInPandas(fetcher, FETCH_SCHEMA))
+
+
+def fetch_live(urls_df: DataFrame,
+               fetcher: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+               partitions: int | None = None) -> DataFrame:
+    """Fetch live what ``fetch_pages`` looks up in the archive; see ``live_answers``."""
+    return with_answers(urls_df, live_answers(urls_df, fetcher, partitions))

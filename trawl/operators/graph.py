@@ -23,8 +23,8 @@ def newest_results(decoded: DataFrame, with_content: bool = True) -> DataFrame:
     """Per normalized source URL, its newest valid result.
 
     Newest is greatest ``(enqueued_at, queue_offset, queue_partition)``.
-    Returns ``url``, ``host``, ``status``, ``content``, ``discovered_urls``,
-    ``enqueued_at``; rows whose source URL does not parse are ignored.  Without
+    Returns ``url``, ``host``, ``status``, ``content``, ``discovered_urls``
+    and the three columns of that order; rows whose source URL does not parse are ignored.  Without
     ``with_content`` the bodies are left out before the shuffle (``content``
     is NULL), which is all the link graph needs.
     """
@@ -32,11 +32,15 @@ def newest_results(decoded: DataFrame, with_content: bool = True) -> DataFrame:
         F.col("url").isNotNull())
     if not with_content:
         valid = valid.withColumn("content", F.lit(None).cast("string"))
-    row = F.struct("status", "content", "discovered_urls", "enqueued_at", "host")
+    return newest_by_url(valid.select(
+        "url", "host", "status", "content", "discovered_urls", "enqueued_at", "queue_offset", "queue_partition"))
+
+
+def newest_by_url(results: DataFrame) -> DataFrame:
+    """The newest row of each ``url``; other columns stay together."""
+    row = F.struct(*[c for c in results.columns if c != "url"])
     order = F.struct("enqueued_at", "queue_offset", "queue_partition")
-    best = valid.groupBy("url").agg(F.max_by(row, order).alias("r"))
-    return best.select("url", "r.host", "r.status", "r.content", "r.discovered_urls",
-                       "r.enqueued_at")
+    return results.groupBy("url").agg(F.max_by(row, order).alias("r")).select("url", "r.*")
 
 
 def success_sources(decoded: DataFrame) -> DataFrame:

@@ -11,10 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from trawl.operators import crawl, wire
-from trawl.session import materialize
+from trawl.operators import crawl, ordered, wire
 
 PAGE_COLUMNS = ["source_url", "content", "http_status_code", "fetched_at", "seq"]
 
@@ -122,40 +120,17 @@ def content_changes(snapshot: DataFrame, partitions: int | None = None) -> DataF
     comparison, done on SHA-256 digests so only 32 bytes per row move), NULL
     otherwise.
 
-    A URL fetched very often must not sit in one task, so rows are
-    range-partitioned by ``(url, fetched_at, fetch_id)``: a hot URL spans
-    several ranges.  The predecessor is taken with ``lag`` inside each
-    (url, range) group; the first row of a group takes the last row of the
-    previous range holding that URL, found from a per-(url, range) summary of
-    one row each.
+    A URL fetched very often does not sit in one task; see ``ordered.with_previous``.
     """
-    spark = snapshot.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = classified_snapshot(snapshot).select(
         "url", "fetch_id", "fetched_at", "status",
         F.when(F.col("status") == "Success", F.sha2(F.col("content"), 256)).alias("digest"))
-    ranged = materialize(
-        rows.repartitionByRange(n, "url", "fetched_at", "fetch_id")
-            .withColumn("part", F.spark_partition_id()))
-    order = ["fetched_at", "fetch_id"]
-    w = Window.partitionBy("url", "part").orderBy(*order)
-    prev_row = F.struct("fetch_id", "status", "digest")
-    within = ranged.withColumn("prev", F.lag(prev_row).over(w))
-    summary = ranged.groupBy("url", "part").agg(
-        F.max_by(prev_row, F.struct(*order)).alias("last"))
-    before = summary.withColumn(
-        "prev_part_last",
-        F.lag("last").over(Window.partitionBy("url").orderBy("part"))).select(
-        "url", "part", "prev_part_last")
-    joined = within.join(before, ["url", "part"], "left")
-    prev = F.coalesce(F.col("prev"), F.col("prev_part_last"))
-    out = joined.select("url", "fetch_id", "status", prev.alias("p")).where(F.col("p").isNotNull())
-    both = (F.col("status") == "Success") & (F.col("p.status") == "Success")
-    digest_now = F.col("__digest")
-    return (out.join(ranged.select("fetch_id", F.col("digest").alias("__digest")), "fetch_id")
-               .select("url", "fetch_id", F.col("p.fetch_id").alias("prev_fetch_id"), "status",
-                       F.col("p.status").alias("prev_status"),
-                       F.when(both, digest_now != F.col("p.digest")).alias("changed")))
+    value = F.struct("fetch_id", "status", "digest")
+    out = ordered.with_previous(rows, "url", ["fetched_at", "fetch_id"], value, partitions).where("previous IS NOT NULL")
+    both = (F.col("status") == "Success") & (F.col("previous.status") == "Success")
+    return out.select("url", "fetch_id", F.col("previous.fetch_id").alias("prev_fetch_id"), "status",
+                      F.col("previous.status").alias("prev_status"),
+                      F.when(both, F.col("digest") != F.col("previous.digest")).alias("changed"))
 
 
 def crawl_status_by_host(snapshot: DataFrame) -> DataFrame:

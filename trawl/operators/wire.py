@@ -3,8 +3,8 @@
 A result is ``{"source_url", "status", "content", "discovered_urls"}`` where
 ``status`` is ``"Success"``, ``{"HttpError": code}`` or
 ``{"FetchError": text}`` and ``content`` is a string or ``null``.  Encoding
-builds the status as a variant so ``to_json`` writes each form; decoding parses
-the value as a variant and checks every field's type, so malformed messages
+builds the status as a variant so ``to_json`` writes each form; decoding reads
+the known fields as variants and checks their types, so malformed messages
 are marked corrupt instead of failing the job.
 """
 
@@ -46,18 +46,25 @@ def encode_results(results: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def _schema(v: Column) -> Column:
-    return F.schema_of_variant(v)
+FIELDS = ("source_url", "status", "content", "discovered_urls")
+# Strings may be as long as Spark can hold; only what RFC 8259 calls JSON is accepted.
+STRICT = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-# Characters of one string beyond which a JSON value cannot be parsed as a variant,
-VARIANT_STRING = 20_000_000
-# and the limit for the parser that reads such messages by field.
-LONGEST_STRING = str(2**31 - 1)
+def _complete(text: Column, kind: str) -> Column:
+    """``text`` read as ``kind``: ``value``, and ``end``, which is NULL unless it is exactly one JSON text.
+
+    The text is put into an object, before a field that holds the text's own hash. That field can
+    only be read if the text neither stops early nor goes on.
+    """
+    mark = F.xxhash64(text).cast("string")
+    inside = F.concat(F.lit('{"value":'), text, F.lit(',"end":"'), mark, F.lit('"}'))
+    found = F.from_json(inside, f"value {kind}, end string", STRICT)
+    return F.struct(found["value"].alias("value"), F.nullif(F.coalesce(found["end"] == mark, F.lit(False)), F.lit(False)).alias("end"))
 
 
-def _by_field(text: Column, fields: str) -> Column:
-    return F.from_json(text, fields, {"maxStringLen": LONGEST_STRING, "allowSingleQuotes": "false"})
+def _is(value: Column, kind: str) -> Column:
+    return F.coalesce(F.schema_of_variant(value) == kind, F.lit(False))
 
 
 def decode_results(messages: DataFrame) -> DataFrame:
@@ -68,56 +75,61 @@ def decode_results(messages: DataFrame) -> DataFrame:
     (FetchError only), ``content`` and ``discovered_urls`` in the given order,
     with ``corrupt`` NULL.  Invalid rows have those NULL and ``corrupt`` set to
     the value as text.  Other message columns pass through; the key plays no
-    part.  Extra JSON fields are ignored.
+    part.  Other JSON fields are ignored, repeated or not; an object that repeats
+    one of the four known fields is corrupt.
     """
     text = F.col("value").cast("string")
-    utf8 = F.col("value").isNotNull() & F.is_valid_utf8(text)
-    v = F.try_parse_json(F.when(utf8, text))
-    # A variant cannot hold a very long page, so such messages are read field by field.
-    is_long = F.coalesce(utf8 & v.isNull() & (F.length(text) > VARIANT_STRING), F.lit(False))
-    long_text = F.when(is_long, text)
-    parts = _by_field(long_text, "source_url variant, status variant, content string, "
-                                 "discovered_urls variant")
-    # An object or array would also pass as a string.
-    nested = (_by_field(long_text, "content map<string,variant>")["content"].isNotNull()
-              | _by_field(long_text, "content array<variant>")["content"].isNotNull())
-    is_object = F.coalesce(_schema(v).startswith("OBJECT<"), is_long & parts.isNotNull() & ~nested)
-
-    def field(name: str) -> Column:
-        return F.when(is_long, parts[name]).otherwise(F.variant_get(v, f"$.{name}", "variant"))
-
-    source_ok = _schema(field("source_url")) == "STRING"
-    st = field("status")
-    st_schema = _schema(st)
-    code = F.try_variant_get(st, "$.HttpError", "bigint")
-    is_success = (st_schema == "STRING") & (F.variant_get(st, "$", "string") == "Success")
-    is_http = (st_schema.rlike(r"^OBJECT<HttpError: (TINYINT|SMALLINT|INT|BIGINT)>$")
-               & code.between(0, 65535))
-    is_fetch = st_schema == "OBJECT<FetchError: STRING>"
-    content_v = F.variant_get(v, "$.content", "variant")
-    content_ok = content_v.isNull() | F.is_variant_null(content_v) | (_schema(content_v) == "STRING")
-    urls_v = field("discovered_urls")
-    urls_arr = F.try_variant_get(urls_v, "$", "array<string>")
-    urls_ok = (_schema(urls_v).isin("ARRAY<STRING>", "ARRAY<VOID>")
-               & urls_arr.isNotNull()
-               & ~F.exists(urls_arr, lambda x: x.isNull()))
-    valid = is_object & F.coalesce(
-        source_ok & (is_success | is_http | is_fetch) & content_ok & urls_ok, F.lit(False))
-
-    status = F.when(is_success, "Success").when(is_http, "HttpError").otherwise("FetchError")
     rest = [c for c in messages.columns if c not in ("key", "value")]
-    out = messages.select(
+    kind = f"struct<{','.join(f'{name}:variant' for name in FIELDS)}>"
+    read = messages.select(*rest, "value", F.when(F.is_valid_utf8(text), text).alias("__text"))
+    read = read.withColumn("__json", _complete(F.col("__text"), kind))
+    source, status, content, links = (F.col(f"__json.value.{name}") for name in FIELDS)
+    known = F.filter(F.json_object_keys("__text"), lambda name: name.isin(*FIELDS))
+    code = F.try_variant_get(status, "$.HttpError", "bigint")
+    is_success = _is(status, "STRING") & (F.try_variant_get(status, "$", "string") == "Success")
+    is_http = (F.coalesce(F.schema_of_variant(status).rlike(r"^OBJECT<HttpError: (TINYINT|SMALLINT|INT|BIGINT)>$"), F.lit(False))
+               & code.between(0, 65535))
+    is_fetch = _is(status, "OBJECT<FetchError: STRING>")
+    urls = F.try_variant_get(links, "$", "array<string>")
+    valid = F.coalesce(
+        F.col("__json.end") & (F.size(known) == F.size(F.array_distinct(known))) & _is(source, "STRING")
+        & (is_success | is_http | is_fetch)
+        & (content.isNull() | F.is_variant_null(content) | _is(content, "STRING"))
+        & (_is(links, "ARRAY<STRING>") | _is(links, "ARRAY<VOID>")) & ~F.exists(urls, lambda x: x.isNull()), F.lit(False))
+    checked = read.withColumn("__valid", valid)
+    ok = F.col("__valid")
+    return checked.select(
         *rest,
-        F.when(valid, F.variant_get(field("source_url"), "$", "string")).alias("source_url"),
-        F.when(valid, status).alias("status"),
-        F.when(valid & is_http, code.cast("int")).alias("http_status_code"),
-        F.when(valid & is_fetch, F.variant_get(st, "$.FetchError", "string")).alias("error"),
-        F.when(valid, F.when(is_long, parts["content"]).otherwise(
-            F.try_variant_get(v, "$.content", "string"))).alias("content"),
-        F.when(valid, urls_arr).alias("discovered_urls"),
-        F.when(~valid, F.make_valid_utf8(text)).alias("corrupt"),
+        F.when(ok, F.try_variant_get(source, "$", "string")).alias("source_url"),
+        F.when(ok, F.when(is_success, "Success").when(is_http, "HttpError").otherwise("FetchError")).alias("status"),
+        F.when(ok & is_http, code.cast("int")).alias("http_status_code"),
+        F.when(ok & is_fetch, F.try_variant_get(status, "$.FetchError", "string")).alias("error"),
+        F.when(ok, F.try_variant_get(content, "$", "string")).alias("content"),
+        F.when(ok, urls).alias("discovered_urls"),
+        F.when(~ok, F.make_valid_utf8(text)).alias("corrupt"),
     )
-    return out
+
+
+def quarantine(messages: DataFrame) -> DataFrame:
+    """Every corrupt result message once, with its raw value and what is wrong with it.
+
+    ``reason`` is ``encoding`` (no valid UTF-8), ``syntax`` (not one complete JSON text) or ``schema``
+    (JSON, but no valid result). ``source_url`` is the message key as text, and ``recovered`` tells
+    whether a newer valid result has that source URL.
+    """
+    once = messages.dropDuplicates(["topic", "queue_partition", "queue_offset"])
+    decoded = decode_results(once.withColumn("raw", F.col("value")).withColumn("sender", F.col("key")))
+    text, sender = F.col("raw").cast("string"), F.col("sender").cast("string")
+    whole = _complete(F.when(F.is_valid_utf8(text), text), "string")["end"]
+    bad = corrupt_results(decoded).select(
+        "topic", "queue_partition", "queue_offset", "enqueued_at",
+        F.when(F.is_valid_utf8(sender), sender).alias("source_url"), F.col("raw").alias("value"),
+        F.when(~F.is_valid_utf8(text), "encoding").when(whole, "schema").otherwise("syntax").alias("reason"))
+    newest = valid_results(decode_results(messages)).groupBy("source_url").agg(
+        F.max(F.struct("enqueued_at", "queue_offset")).alias("newest"))
+    return bad.join(newest, "source_url", "left").withColumn(
+        "recovered", F.coalesce(F.col("newest") > F.struct("enqueued_at", "queue_offset"), F.lit(False))).select(
+        "topic", "queue_partition", "queue_offset", "enqueued_at", "source_url", "value", "reason", "recovered")
 
 
 def valid_results(decoded: DataFrame) -> DataFrame:

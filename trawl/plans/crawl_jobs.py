@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawl.operators import crawl, frontier, pages, wire
+from trawl.operators import crawl, frontier, pages, redirects, wire
 from trawl.plans.common import decoded_results, queue_urls, table
 from trawl.session import work_path
 from trawl.sources.tables import read_messages, table_path
@@ -85,6 +85,14 @@ def crawl_pages(spark: SparkSession, folder: str) -> DataFrame:
                           "http_status_code", "error", "content", "discovered_urls")
 
 
+def crawl_following_redirects(spark: SparkSession, folder: str) -> DataFrame:
+    """One crawl result per decodable queue message, after following its redirects."""
+    results = redirects.crawl_following_redirects(table(spark, folder, "url_queue"),
+                                                  table(spark, folder, "http_exchanges"))
+    return results.select("queue_partition", "queue_offset", "source_url", "final_url", "n_redirects",
+                          "status", "http_status_code", "error", "content", "discovered_urls")
+
+
 def encode_results(spark: SparkSession, folder: str) -> DataFrame:
     """Re-encode the valid decoded results and write them as messages."""
     valid = wire.valid_results(decoded_results(spark, folder))

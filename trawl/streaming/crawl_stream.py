@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trawl.operators import crawl, wire
 from trawl.session import materialize, work_path
-from trawl.sources.sinks import stream_messages
+from trawl.sources.sinks import write_messages
 from trawl.sources.tables import read_messages, read_table, table_path
 from trawl.streaming.runner import run_available
 
@@ -16,25 +16,30 @@ def crawl_queue_stream(spark: SparkSession, folder: str, root: str | None = None
                        results_topic: str = "crawl-results") -> DataFrame:
     """Crawl the URL queue as a stream and publish keyed JSON results.
 
-    The archive is reduced to one row per URL once and joined to every
-    micro-batch.  Results go to a file sink whose commit log makes each batch
-    visible exactly once; the checkpoint records a batch as done only after
-    its files are committed, so a stopped job resumes without loss or
+    Which archived fetch answers each URL is worked out once, without bodies; a
+    micro-batch joins only the bodies of its own URLs.  Each batch's results go to a
+    folder named by its id, which a replay writes again, and the checkpoint records a
+    batch as done only after that, so a stopped job resumes without loss or
     duplicates.  With ``kafka_servers`` the results go to ``results_topic``
     instead (at least once) and are not read back.  Returns the published
     results.
     """
     root = root or work_path(spark, "crawl_queue_stream")
-    archive = materialize(crawl.archive_index(read_table(spark, folder, "fetch_snapshot")))
+    snapshot = read_table(spark, folder, "fetch_snapshot")
+    heads = materialize(crawl.archive_heads(snapshot))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        results = crawl.crawl_pages(batch, snapshot, heads=heads)
+        encoded = wire.encode_results(results, keep=("queue_partition", "queue_offset"))
+        if kafka_servers:
+            write_messages(encoded, kafka_servers, format="kafka", topic=results_topic)
+        else:
+            write_messages(encoded, f"{root}/results/batch={batch_id}", mode="overwrite")
+
     messages = read_messages(spark, table_path(folder, "url_queue"), streaming=True,
                              max_per_trigger=max_files_per_trigger)
-    results = crawl.crawl_pages(messages, archive=archive)
-    encoded = wire.encode_results(results, keep=("queue_partition", "queue_offset"))
+    run_available(messages.writeStream.foreachBatch(publish), f"{root}/checkpoint")
+    schema = "key binary, value binary, queue_partition int, queue_offset long"
     if kafka_servers:
-        writer = stream_messages(encoded, kafka_servers, f"{root}/checkpoint", format="kafka",
-                                 topic=results_topic)
-        run_available(writer, f"{root}/checkpoint")
-        return encoded.sparkSession.createDataFrame([], encoded.schema)
-    writer = stream_messages(encoded, f"{root}/results", f"{root}/checkpoint")
-    run_available(writer, f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/results")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/results").drop("batch")

@@ -2,104 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawl import schemas
 from trawl.operators import pages, wire
 from trawl.plans.crawl_jobs import page_table
 from trawl.session import work_path
 from trawl.sources.tables import read_messages, table_path
+from trawl.streaming.change_log import ChangeLog
 from trawl.streaming.runner import run_available
 
-TIE_COLUMNS = ["is_change", "queue_partition"]
-
-
-def bucket_of(url: F.Column, buckets: int) -> F.Column:
-    """The page-table bucket of a source URL."""
-    return F.pmod(F.xxhash64(url), F.lit(buckets)).cast("int")
-
-
-COLUMNS = [*pages.PAGE_COLUMNS, *TIE_COLUMNS]
-
-
-class BucketedTable:
-    """A page table in hash buckets of which only whole new versions are written.
-
-    A version is a folder with some buckets. Its head, a small file written after it, lists them;
-    the newest head that lists a bucket tells where its rows are. Nothing is replaced in place, so
-    a write that is cut short leaves the table as it was.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int):
-        self.spark, self.root, self.buckets = spark, root, buckets
-
-    def versions(self) -> dict[int, int]:
-        """The current version of each bucket (one small row per bucket)."""
-        try:
-            heads = self.spark.read.schema("bucket int, version long").parquet(f"{self.root}/heads/*")
-            rows = heads.groupBy("bucket").agg(F.max("version").alias("version")).collect()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return {}
-        return {r.bucket: r.version for r in rows}
-
-    def read(self, only: set[int] | None = None) -> DataFrame | None:
-        """The rows of some or all buckets, or None if there are none yet."""
-        current = self.versions()
-        paths = [f"{self.root}/v{version}/bucket={bucket}" for bucket, version in current.items()
-                 if only is None or bucket in only]
-        return self.spark.read.parquet(*paths).select(*COLUMNS) if paths else None
-
-    def write(self, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the buckets they fall in."""
-        version = max(self.versions().values(), default=-1) + 1
-        placed = rows.select(*COLUMNS, bucket_of(F.col("source_url"), self.buckets).alias("bucket"))
-        path = f"{self.root}/v{version}"
-        placed.write.mode("overwrite").partitionBy("bucket").parquet(path)
-        written = self.spark.read.schema(placed.schema).parquet(path)
-        (written.select("bucket").distinct().withColumn("version", F.lit(version).cast("long"))
-         .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/heads/v{version}"))
+COLUMNS = ("source_url string, content string, http_status_code int, fetched_at timestamp, seq long, "
+           "is_change int, queue_partition int")
 
 
 def store_results_stream(spark: SparkSession, folder: str, root: str | None = None,
-                         max_files_per_trigger: int = 1, buckets: int = 64,
+                         max_files_per_trigger: int = 1, compact_every: int = 50,
                          checkpoint: str | None = None) -> DataFrame:
-    """Merge every micro-batch of results into the page table.
+    """Merge every micro-batch of results into the page table and return it.
 
-    The table is kept in ``buckets`` hash buckets of ``source_url`` and starts from
-    ``crawled_pages`` if there is one.  A batch reads only the buckets its changes fall in,
-    upserts them (the newest write per URL wins by message time and offset, whatever batch it
-    arrives in) and writes new versions of just those buckets.  Upserting the same changes twice
-    gives the same rows, so a replayed batch leaves the table as one clean run would.  Corrupt
-    messages go to ``quarantine/b<id>``.
+    The table starts from ``crawled_pages`` if there is one. A batch appends only its own changes;
+    the newest write per URL wins by message time and offset, whatever batch it arrives in. Every
+    ``compact_every`` batches the table is written anew. Applying the same changes twice gives the
+    same rows, so a replayed batch leaves the table as one clean run would. Corrupt messages go to
+    ``quarantine/b<id>``.
     """
     root = root or work_path(spark, "store_results_stream")
-    stored = BucketedTable(spark, f"{root}/pages", buckets)
-    if not stored.versions():
-        start = page_table(spark, folder)
-        if start is not None:
-            stored.write(start.select(*pages.PAGE_COLUMNS, F.lit(0).alias("is_change"),
-                                      F.lit(-1).alias("queue_partition")))
+    stored = ChangeLog(spark, f"{root}/pages", COLUMNS, lambda rows: pages.upsert_pages(None, rows))
+    current = page_table(spark, folder)
+    if current is not None:
+        stored.start_from(current.select(*pages.PAGE_COLUMNS, F.lit(0).alias("is_change"),
+                                         F.lit(-1).alias("queue_partition")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         decoded = wire.decode_results(batch).persist()
         wire.corrupt_results(decoded).select(
             "topic", "queue_partition", "queue_offset", "enqueued_at", "corrupt"
         ).write.mode("overwrite").parquet(f"{root}/quarantine/b{batch_id}")
-        changes = pages.page_changes(decoded)
-        touched = {r[0] for r in changes.select(
-            bucket_of(F.col("source_url"), buckets)).distinct().collect()}
-        if touched:
-            stored.write(pages.upsert_pages(stored.read(touched), changes))
+        stored.append(pages.page_changes(decoded), batch_id)
         decoded.unpersist()
+        if (batch_id + 1) % compact_every == 0:
+            stored.compact(batch_id + 1)
 
     messages = read_messages(spark, table_path(folder, "result_queue"), streaming=True,
                              max_per_trigger=max_files_per_trigger)
     run_available(messages.writeStream.foreachBatch(merge), checkpoint or f"{root}/checkpoint")
-    rows = stored.read()
-    if rows is None:
-        return spark.createDataFrame([], schemas.TABLES["crawled_pages"]).select(*pages.PAGE_COLUMNS)
-    return rows.select(*pages.PAGE_COLUMNS)
+    return stored.read().select(*pages.PAGE_COLUMNS)
