@@ -38,8 +38,8 @@ def _places(vectors: pd.Series) -> pd.Series:
     return out
 
 
-def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Blocks of neighbouring vectors of one length, from rows in curve order."""
+def _pack(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """Blocks of up to ``size`` neighbouring vectors of one length, from rows in curve order."""
     made = TaskContext.get().partitionId() << 32
     held = pd.DataFrame()
     for batch in batches:
@@ -47,8 +47,8 @@ def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends = np.flatnonzero(np.diff(held["width"])) + 1
         cuts = [0]
         for end in [*ends.tolist(), len(held)]:
-            while end - cuts[-1] >= BLOCK:
-                cuts.append(cuts[-1] + BLOCK)
+            while end - cuts[-1] >= size:
+                cuts.append(cuts[-1] + size)
             if end < len(held) and end > cuts[-1]:
                 cuts.append(end)
         for start, end in zip(cuts, cuts[1:]):
@@ -68,7 +68,7 @@ def _block(number: int, rows: pd.DataFrame) -> pd.DataFrame:
         "low": [vectors.min(axis=0)], "high": [vectors.max(axis=0)], "kinds": [rows["label"].unique()]})
 
 
-def write_blocks(vectors: DataFrame, scale: int) -> DataFrame:
+def write_blocks(vectors: DataFrame, scale: int, size: int = BLOCK) -> DataFrame:
     """Store labelled vectors as blocks in curve order; components become floor(``scale`` * x).
 
     The id is part of the order, so equal vectors, however many, are dealt out to several tasks.
@@ -82,7 +82,7 @@ def write_blocks(vectors: DataFrame, scale: int) -> DataFrame:
     placed = rows.withColumn("place", F.pandas_udf(_places, "binary")("vector"))
     order = ["width", "place", "vec_id"]
     return stored(placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("place").mapInPandas(
-        _pack, BLOCKS), "vector_blocks")
+        lambda batches: _pack(batches, size), BLOCKS), "vector_blocks")
 
 
 def _opened(block: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -197,7 +197,7 @@ def _negatives(asks: pd.DataFrame, ids: np.ndarray, labels: np.ndarray, vectors:
 
 
 def mine(vectors: DataFrame, every: int = 100, positives: int = 5, negatives: int = 5,
-         percent: int = 80, scale: int = 256) -> DataFrame:
+         percent: int = 80, scale: int = 256, block: int = BLOCK) -> DataFrame:
     """For each anchor and positive, the rows of other labels that score nearly as high.
 
     Anchors are the rows whose ``vec_id`` is divisible by ``every``. Scores are inner products of
@@ -211,7 +211,7 @@ def mine(vectors: DataFrame, every: int = 100, positives: int = 5, negatives: in
     components, take no part. Of rows that repeat a ``vec_id`` the smallest vector stays. Vectors
     meet only those of their own length. Scores beyond the range of a long count as its nearest end.
     """
-    blocks = write_blocks(vectors, scale)
+    blocks = write_blocks(vectors, scale, block)
     anchors = stored(_anchors(blocks, every, positives).withColumn("at_most", F.lit(None).cast("double")), "anchors")
     found = _read(blocks, anchors, stored(_needed(blocks, anchors, True), "blocks_of_positives"),
                   lambda *task: _positives(*task, positives), V.FOUND.format("long"))
