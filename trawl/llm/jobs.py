@@ -50,6 +50,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
                         _joined("spans").alias("spans"))
 
 
+def document_redactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its secrets masked."""
+    return secret_scan.redacted(table(spark, folder, "documents"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; one fold of four is never learned from."""
     docs = table(spark, folder, "documents")
@@ -63,7 +68,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; one fold of three is never learned from."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").where(fold("doc_id", 3) != 1).select("doc_id", "toxic")
-    lexicon = toxicity.train(docs.join(labels, "doc_id"))
+    lexicon = toxicity.train(docs, labels)
     held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False)).alias("held_out")
     return toxicity.score_toxicity(docs.select("doc_id", "text", held_out), lexicon).select(
         "doc_id", "held_out", F.col("toxicity").alias("score"),

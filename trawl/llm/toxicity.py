@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawl.llm.common import sampled
+from trawl.llm.common import in_small_batches, sample_of_each
 from trawl.llm.shingles import shingle_set
 
 # Insults that count without any labelled text, all of the same weight.
@@ -101,7 +101,14 @@ class Lexicon:
                 excused.append((start, end))
             else:
                 hits[start] = max(weight, hits.get(start, 0.0))
-        total = sum(w for at, w in hits.items() if not any(a <= at <= b for a, b in excused))
+        # Terms and phrases are walked together by where they start.
+        total, reach, phrases = 0.0, -1, iter(sorted(excused))
+        phrase = next(phrases, None)
+        for at in sorted(hits):
+            while phrase and phrase[0] <= at:
+                reach, phrase = max(reach, phrase[1]), next(phrases, None)
+            if at > reach:
+                total += hits[at]
         return total / max(len(text.split()), 1)
 
     def score(self, text: str | None) -> float:
@@ -124,12 +131,17 @@ class Lexicon:
         self.middle, self.slope = math.log(max(low / 10, math.sqrt(low * under))) - 0.6, 1.5
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE) -> Lexicon:
-    """A lexicon from ``doc_id``, ``text`` and ``toxic`` (0 or 1), about ``sample`` texts of each.
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Lexicon:
+    """A lexicon from texts (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    The built-in insults stay in it. Null texts and labels are left out.
+    About ``sample`` documents of each label are chosen from the labels alone, so only their ids are
+    sent to the texts and no text moves. The built-in insults stay in the lexicon. Null texts and
+    labels other than 0 and 1 are left out.
     """
-    rows = sampled(labelled.where("text IS NOT NULL").select("doc_id", "text", "toxic"), "toxic", sample)
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    chosen = F.broadcast(sample_of_each(known, "toxic", sample))
+    rows = (docs.where("text IS NOT NULL").select("doc_id", "text").join(chosen, "doc_id")
+            .dropDuplicates(["doc_id"]).orderBy("toxic", "doc_id").toPandas())
     texts, toxic = rows["text"].tolist(), (rows["toxic"] == 1).tolist()
     learned = {term: weight for term, weight in learned_terms(texts, toxic).items()
                if not any(word.startswith(term) for word in INSULTS)}
@@ -149,4 +161,4 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
         for texts in batches:
             yield pd.Series([held.value.score(t) for t in texts], dtype="float64")
 
-    return docs.select("*", F.pandas_udf(score, "double")("text").alias("toxicity"))
+    return in_small_batches(docs).select("*", F.pandas_udf(score, "double")("text").alias("toxicity"))
