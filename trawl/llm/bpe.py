@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.models import BPE
 
+from trawl.llm.common import in_small_batches
+
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Words remembered by one Python worker before the table starts anew.
 REMEMBERED = 100_000
@@ -149,5 +151,5 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
                     first, held, rows = at, 0, []
         coder.words.clear()
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         encode, "doc_id long, ids array<int>, decoded string")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Members that one task compares by their sketches.
 MEMBERS = 16_384
 # Members of a key up to which all its pairs are compared at once.
-FEW = 32
+FEW = 256
 
 
 def dealt(members: DataFrame, most: int) -> DataFrame:

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawl.llm.common import sample_of_each, stored
+from trawl.llm.common import in_small_batches, sample_of_each, stored
 from trawl.llm.shingles import mix
 
 UNKNOWN = "und"
@@ -247,5 +247,5 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             held.value.forget()
 
     guessed = F.pandas_udf(guess, "lang_pred string, lang_score double, lang_accepted boolean")
-    found = docs.withColumn("__lang", guessed.asNondeterministic()("text"))
+    found = in_small_batches(docs).withColumn("__lang", guessed.asNondeterministic()("text"))
     return found.select(*[docs[c] for c in docs.columns], "__lang.*")

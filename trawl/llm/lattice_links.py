@@ -149,10 +149,10 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     limit = _bits_apart(cosine)
     candidates = stored(components(close_members(
         firsts.select("id", F.explode("cells").alias("key")), codes.select("id", "sketch"),
-        lambda x, y: np.bitwise_count(x ^ y).sum(axis=-1) <= limit)), "candidates")
+        lambda x, y: np.bitwise_count((x ^ y).view(np.uint64)).sum(axis=-1) <= limit)), "candidates")
 
-    placed = dealt(candidates.select(F.col("component").alias("key"), F.col("node").alias("id"),
-                                     F.lit(1).alias("size")), COMPARED)
+    placed = stored(dealt(candidates.select(F.col("component").alias("key"), F.col("node").alias("id"),
+                                            F.lit(1).alias("size")), COMPARED), "compared")
     wanted = candidates.select(F.col("node").alias("vec_id"))
     compared = V.usable(vectors.join(wanted, "vec_id", "left_semi")).withColumnRenamed("vec_id", "id")
     found = stored(placed.join(compared, "id").join(classes.select("id", "n"), "id").groupBy("task").applyInPandas(

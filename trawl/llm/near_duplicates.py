@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from trawl.llm.common import components, stored
+from trawl.llm.common import components, in_small_batches, stored
+from trawl.llm.groups import close_members, dealt
 from trawl.llm.shingles import mix, shingle_set, super_minhash
 
 # Two sets that are just similar enough share no band with a probability below this.
 MISSED = 0.0001
 # Values per signature, unless even bands of one value need more.
 SIGNATURE = 120
-# Shingles that one verification task holds from each of its two blocks.
-BLOCK_SHINGLES = 2_000_000
+# Shingles that one verification task holds, unless a single text has more.
+TASK_SHINGLES = 1_000_000
 # Shingles signed together; bounds the memory of their permutations.
 CHUNK = 100_000
 
@@ -43,6 +44,12 @@ def banding(percent: int) -> tuple[int, int]:
     return found[-1]
 
 
+def _least_agreement(percent: int, size: int) -> int:
+    """Equal signature values that similar enough sets fall below with a chance of about 1 in 10^6."""
+    share = percent / 100
+    return math.floor(size * share - 5 * math.sqrt(size * share * (1 - share)))
+
+
 def _sign(batches: Iterator[pd.DataFrame], length: int, percent: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         chunk, held = [], 0
@@ -69,7 +76,8 @@ def _signed(chunk: list[tuple[int, np.ndarray]], percent: int) -> pd.DataFrame:
     return pd.DataFrame({
         "doc_id": [i for i, _ in chunk], "n_shingles": sizes,
         "content": [xxh3_128_digest(s.tobytes()) for _, s in chunk],
-        "bands": list(mix(bands).view(np.int64))})
+        "bands": list(mix(bands).view(np.int64)),
+        "sketch": [row.tobytes() for row in signature.astype(np.uint8)]})
 
 
 def _linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -111,28 +119,30 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over links) and ``kept``
     (true for that document).
 
-    Documents with equal sets form one class first. Classes that share a band form candidate
-    groups, and each group is verified in blocks of bounded size, so neither a large group of
-    copies nor a long text has to fit one task. Null, empty and blank texts have no shingles and
+    Documents with equal sets form one class first. Of the classes that share a band, those whose
+    whole signatures agree well enough become candidates, so chance matches do not chain unlike
+    documents together. Candidates are verified in tasks of bounded size, so neither a large group
+    of copies nor a long text has to fit one task. Null, empty and blank texts have no shingles and
     are linked with nothing. Rows that repeat a ``doc_id`` count as one document; a null
     ``doc_id`` stays alone with a null component.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.col("text").cast("binary").alias("text"))
-    signed = stored(texts.mapInPandas(
+    signed = stored(in_small_batches(texts).mapInPandas(
         lambda batches: _sign(batches, length, percent),
-        "doc_id long, n_shingles long, content binary, bands array<long>"), "signatures")
+        "doc_id long, n_shingles long, content binary, bands array<long>, sketch binary"), "signatures")
     full = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = full.groupBy("content").agg(F.min("doc_id").alias("first"))
     copies = full.select("doc_id", "content").join(classes, "content").where(
         "doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     alone = full.join(classes.select("content", F.col("first").alias("doc_id")),
                       ["content", "doc_id"], "left_semi")
-    banded = alone.select("doc_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    candidates = components(banded.join(shared.where("low <> high"), "band")
-                            .select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
-    links = _verify(texts, alone, stored(candidates, "candidates"), length, percent)
+    n_bands, n_rows = banding(percent)
+    agreeing = _least_agreement(percent, n_bands * n_rows)
+    alike = close_members(
+        alone.select(F.col("doc_id").alias("id"), F.explode("bands").alias("key")),
+        alone.select(F.col("doc_id").alias("id"), "sketch"), lambda x, y: (x == y).sum(axis=-1) >= agreeing)
+    links = _verify(texts, alone, components(alike), length, percent)
     groups = components(copies.union(links))
     return (signed.select("doc_id", "n_shingles")
             .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -143,24 +153,23 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
 
 def _verify(texts: DataFrame, signed: DataFrame, candidates: DataFrame, length: int,
             percent: int) -> DataFrame:
-    """Links ``(a, b)`` between similar documents within each candidate group."""
-    groups = candidates.withColumnRenamed("node", "doc_id")
-    blocks = groups.join(signed, "doc_id").groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = groups.join(blocks, "component").withColumn(
-        "own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.select("doc_id", "component", F.least("own", "other").alias("one"),
-                           F.greatest("own", "other").alias("two"))
+    """Links ``(a, b)`` between similar documents within each group of candidates."""
+    sizes = signed.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"))
+    members = stored(candidates.select(F.col("node").alias("id"), F.col("component").alias("key")).join(sizes, "id"),
+                     "candidates")
+    # Stored, so that Spark knows the size and moves only these texts if the ids can be broadcast.
+    placed = stored(dealt(members, TASK_SHINGLES).select(F.col("id").alias("doc_id"), "key", "task"), "compared")
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = [shingle_set(t, length) for t in rows["text"]]
-        full = [k for k, s in enumerate(sets) if len(s)]
-        found = _linked(rows["doc_id"].to_numpy()[full], [sets[k] for k in full], percent) if full else []
+        found = []
+        for _, group in rows.groupby("key"):
+            sets = [shingle_set(t, length) for t in group["text"]]
+            full = [k for k, s in enumerate(sets) if len(s)]
+            if full:
+                found += _linked(group["doc_id"].to_numpy()[full], [sets[k] for k in full], percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return texts.join(placed, "doc_id").groupBy("component", "one", "two").applyInPandas(
-        verify, "a long, b long")
+    return texts.join(placed, "doc_id").groupBy("task").applyInPandas(verify, "a long, b long")
 
 
 def without_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
