@@ -37,7 +37,7 @@ def test_url_rules_and_mined_combinations(spark):
     assert got[2][2:] == ("example.com/en/", "block")
     assert got[3][2:] == ("www.example.com/en/", "allow")
     assert got[4][2:] == ("net/es/", "block")
-    assert got[5] == ("a.net", "", None, "allow")
+    assert got[5] == ("a.net", "", None, "block")  # like all others of its host that a rule decides
     assert got[6] == got[7] == ("", "", None, "allow")
     assert got[8] == ("x.com", "", None, "allow")
     assert got[200][2:] == (None, "block")  # by a mined combination
@@ -67,6 +67,32 @@ def test_exact_search_equals_brute_force(spark):
     assert metric_tree.exact_top_k(vectors.limit(0)).count() == 0
 
 
+def test_exact_search_with_very_large_components(spark):
+    draw = random.Random(3)
+    rows = [(i, [draw.gauss(0, 1) for _ in range(4)]) for i in range(100)]
+    rows += [(i, [draw.gauss(0, 1) * 10.0**draw.choice([7, 9, 12]) for _ in range(4)]) for i in range(100, 120)]
+    found = metric_tree.exact_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=20)
+    whole = {i: [math.floor(256 * x) for x in v] for i, v in rows}
+    got = {}
+    for r in found.orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    for query in range(0, 120, 20):
+        scores = {i: min(max(sum(x * y for x, y in zip(whole[query], v)), -2**63), 2**63 - 1)
+                  for i, v in whole.items() if i != query}
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:5]
+        assert got[query] == [(i, scores[i]) for i in best]
+
+
+def test_tokens_that_always_occur_together(spark):
+    # 30 path segments shared by the same URLs would give 2^30 combinations.
+    shared = "/".join(f"part{chr(97 + k)}" for k in range(26)) + "/x/y/z/w"
+    rows = [(i, f"http://a.net/es/{shared}/{i}") for i in range(60)] + [(i, f"http://a.com/{i}") for i in range(60, 2000)]
+    rows += [(3000, f"http://a.net/{shared}"), (3001, "http://b.org/")]
+    got = {r.page_id: r.verdict for r in url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert got[3000] == got[0] == "block" and got[3001] == got[60] == "allow"
+    assert url_rules.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
 def test_approximate_search_finds_most_neighbours(spark):
     rows, vectors = _vectors(spark)
     found = learned_partitions.nearest(vectors).collect()

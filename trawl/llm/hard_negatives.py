@@ -73,11 +73,8 @@ def write_blocks(vectors: DataFrame, scale: int, size: int = BLOCK) -> DataFrame
 
     The id is part of the order, so equal vectors, however many, are dealt out to several tasks.
     """
-    # Numbers beyond a long's range have no fraction, so they only need scaling.
-    whole = F.transform("embedding", lambda x: F.when(
-        F.abs(x.cast("double")) < 2**40, F.floor(x.cast("double") * scale).cast("double")).otherwise(
-        x.cast("double") * scale))
-    rows = vectors.select("vec_id", F.col("label").cast("long").alias("label"), whole.alias("embedding"))
+    rows = vectors.select("vec_id", F.col("label").cast("long").alias("label"),
+                          V.whole_numbers("embedding", scale).alias("embedding"))
     rows = V.usable(rows.where("label IS NOT NULL"), keep=("label",)).withColumn("width", F.size("vector"))
     placed = rows.withColumn("place", F.pandas_udf(_places, "binary")("vector"))
     order = ["width", "place", "vec_id"]

@@ -257,7 +257,7 @@ def train(pages: DataFrame, sample: int = SAMPLE) -> BlockLabeller | None:
 
 
 def main_text(pages: DataFrame) -> DataFrame:
-    """All columns of ``pages`` with ``main_text``, the blocks of the article joined by line feeds.
+    """All columns of ``pages`` with ``main_text`` (in place of one of that name), the blocks of the article joined by line feeds.
 
     Every block of the whole page is labelled. Null and empty pages, and pages without a block of
     main text, give an empty text. If no page of the table names its main part, the names around
@@ -276,4 +276,4 @@ def main_text(pages: DataFrame) -> DataFrame:
                         for page, keep in zip(blocks, kept)]
             yield pd.Series(out, dtype=object)
 
-    return pages.select("*", F.pandas_udf(extract, "string")("html").alias("main_text"))
+    return pages.withColumn("main_text", F.pandas_udf(extract, "string")("html"))

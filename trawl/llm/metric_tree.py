@@ -100,9 +100,31 @@ def search(root: Node, points: np.ndarray, whole: np.ndarray, ids: np.ndarray, q
 def _search_block(data: pd.DataFrame, asked: pd.DataFrame, k: int) -> pd.DataFrame:
     if data.empty or asked.empty:
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+    # Doubles are exact only for components up to some size; rows with larger ones stay out of the tree.
+    most = np.sqrt(2.0**52 / len(data["vector"].iloc[0]))
+    large, asks_large = (df["vector"].map(lambda v: np.abs(v).max() >= most) for df in (data, asked))
+    apart = [_compare(data[large], asked[~asks_large], k), _compare(data, asked[asks_large], k)]
+    return pd.concat([*apart, _search_tree(data[~large], asked[~asks_large], k)])
+
+
+def _compare(data: pd.DataFrame, asked: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best rows for each query by comparing all of them in exact arithmetic."""
+    out = []
+    if len(data) and len(asked):
+        vectors, ids = np.stack(data["vector"]), data["vec_id"].to_numpy()
+        for query_id, query in zip(asked["vec_id"], asked["vector"]):
+            scores = V.products(query[None], vectors)[0]
+            # ~x orders like -x and has no overflow.
+            order = [i for i in np.lexsort((ids, ~scores))[:k + 1] if ids[i] != query_id][:k]
+            out += [(query_id, ids[i], scores[i]) for i in order]
+    return pd.DataFrame(out, columns=["query_id", "vec_id", "score"], dtype="int64")
+
+
+def _search_tree(data: pd.DataFrame, asked: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best rows for each query, found through an M-tree of the rows."""
+    if data.empty or asked.empty:
+        return pd.DataFrame(columns=["query_id", "vec_id", "score"], dtype="int64")
     whole = np.stack(data["vector"])
-    if np.abs(whole).max() ** 2 * whole.shape[1] >= 2**52:
-        raise ValueError("components are too large for exact inner products in double precision")
     # One more component gives all points the same length; the nearest point then has the highest
     # inner product.
     squares = (whole**2).sum(axis=1)
@@ -121,11 +143,11 @@ def exact_top_k(vectors: DataFrame, k: int = 5, every: int = 50, scale: int = 25
     Components are turned into whole numbers, the floor of ``scale`` times the value, so scores
     are exact. Queries are the rows whose ``vec_id`` is divisible by ``every``; each is compared
     with all rows but its own. Every task builds the tree of one block of vectors and asks it one
-    block of queries. For unusable and repeated rows see ``vectors.usable``; vectors meet only
+    block of queries. Scores beyond the range of a long count as its nearest end. For unusable and repeated rows see ``vectors.usable``; vectors meet only
     those of their own length.
     """
-    whole = V.usable(vectors).select("vec_id", F.transform(
-        "vector", lambda x: F.floor(x * scale).cast("double")).alias("vector"), F.size("vector").alias("width"))
+    scaled = vectors.select("vec_id", V.whole_numbers("embedding", scale).alias("embedding"))
+    whole = V.usable(scaled).withColumn("width", F.size("vector"))
     data, asked = V.in_blocks(whole, whole.where(V.is_query(every)), ["width"])
     keys = ["width", "rows", "asks"]
     found = data.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trawl.llm.common import sampled, stored
+from trawl.llm.common import in_small_batches, sampled, stored
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
@@ -20,8 +20,9 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
 # Order of kinds at the same start; "model" marks what only the network finds.
 KINDS = ("assign", "access", "hex", "model")
-# The network reads this many characters before and from the start of a candidate.
-BEFORE, LENGTH = 24, 72
+# The network reads windows of a candidate with this many characters before them; the windows of a
+# long one overlap, and the last reaches into the text behind it.
+BEFORE, LENGTH, STEP, BEHIND = 24, 72, 32, 8
 # Labelled candidates of each label that it is trained on.
 SAMPLE = 2000
 FILTERS, WIDTH = 16, 5
@@ -42,6 +43,15 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def windows(text: str, start: int, end: int) -> list[str]:
+    """A candidate with its surroundings, in as many windows as it takes to read all of it."""
+    out = []
+    while not out or start + LENGTH - BEFORE - STEP < end + BEHIND:
+        out.append(text[max(0, start - BEFORE):start].rjust(BEFORE) + text[start:start + LENGTH - BEFORE])
+        start += STEP
+    return out
+
+
 def _scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for texts in batches:
         rows = []
@@ -51,16 +61,15 @@ def _scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             others = []
             for m in CANDIDATE.finditer(text):
                 known = any(a < m.end() and m.start() < b for _, a, b in spans)
-                before = text[max(0, m.start() - BEFORE):m.start()].rjust(BEFORE)
-                others.append((m.start(), m.end(), before + text[m.start():m.start() + LENGTH - BEFORE], known))
+                others.append((m.start(), m.end(), windows(text, *m.span()), known))
             rows.append((spans, others))
         yield pd.DataFrame(rows, columns=["base", "candidates"])
 
 
-def _codes(windows: list[str]) -> np.ndarray:
+def _codes(texts: list[str]) -> np.ndarray:
     """Characters as classes: letters a-z by case, digits, ASCII signs, and one class for others."""
-    out = np.zeros((len(windows), LENGTH), dtype=np.int64)
-    for row, window in zip(out, windows):
+    out = np.zeros((len(texts), LENGTH), dtype=np.int64)
+    for row, window in zip(out, texts):
         own = np.frombuffer(window.encode("utf-32-le", "replace"), dtype=np.uint32)
         row[:len(own)] = np.where(own < 127, own, 127)
     return out
@@ -111,7 +120,7 @@ class CharacterNetwork:
         self.scale = float(min(scales, key=lambda s: np.mean(
             np.logaddexp(0, s * logit) - labels * s * logit)))
         if labels.any():
-            self.threshold = max(0.5, float(np.quantile(self.probability(codes)[labels > 0], 1 - RECALL)))
+            self.threshold = float(np.quantile(self.probability(codes)[labels > 0], 1 - RECALL))
 
 
 def train(scanned: DataFrame, sample: int = SAMPLE) -> CharacterNetwork | None:
@@ -122,7 +131,8 @@ def train(scanned: DataFrame, sample: int = SAMPLE) -> CharacterNetwork | None:
     threshold. Without candidates of both labels there is no network.
     """
     each = scanned.select("doc_id", F.explode("candidates").alias("one")).select(
-        F.xxhash64("doc_id", "one.start").alias("doc_id"), "one.window", F.col("one.known").cast("int").alias("known"))
+        F.xxhash64("doc_id", "one.start").alias("doc_id"), F.col("one.windows")[0].alias("window"),
+        F.col("one.known").cast("int").alias("known"))
     rows = sampled(each, "known", sample)
     if rows["known"].nunique() < 2:
         return None
@@ -143,22 +153,23 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     the network finds and no pattern touches. Both are ordered by start. The whole text is read
     once; null and empty texts have no spans.
     """
-    scan = F.pandas_udf(_scan, f"base array<{SPAN}>, candidates array<struct<start:int,end:int,window:string,known:boolean>>")
-    scanned = stored(docs.select("doc_id", scan.asNondeterministic()("text").alias("found")).select(
+    scan = F.pandas_udf(_scan, f"base array<{SPAN}>, candidates array<struct<start:int,end:int,windows:array<string>,known:boolean>>")
+    scanned = stored(in_small_batches(docs).select("doc_id", scan.asNondeterministic()("text").alias("found")).select(
         "doc_id", "found.*"), "secret_candidates")
     network = scanned.sparkSession.sparkContext.broadcast(train(scanned))
 
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for rows in batches:
-            windows = [c["window"] for row in rows for c in row]
-            sure = np.zeros(len(windows), dtype=bool)
+            read = [w for row in rows for c in row for w in c["windows"]]
+            sure = np.zeros(len(read), dtype=bool)
             if network.value:
-                for start in range(0, len(windows), 1000):
+                for start in range(0, len(read), 1000):
                     sure[start:start + 1000] = network.value.probability(
-                        _codes(windows[start:start + 1000])) >= network.value.threshold
+                        _codes(read[start:start + 1000])) >= network.value.threshold
             hits = iter(sure.tolist())
-            yield pd.Series([[("model", c["start"], c["end"]) for c in row if next(hits) and not c["known"]]
-                             for row in rows])
+            # A candidate counts if any of its windows does.
+            yield pd.Series([[("model", c["start"], c["end"]) for c in row
+                              if any([next(hits) for _ in c["windows"]]) and not c["known"]] for row in rows])
 
     added = F.pandas_udf(judge, f"array<{SPAN}>")("candidates")
     by_start = F.array_sort(F.concat("base", "added"), lambda a, b: F.when(

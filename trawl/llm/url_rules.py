@@ -46,13 +46,32 @@ def _tokens() -> Column:
     return F.array_sort(F.array_distinct(F.filter(both, lambda x: ~x.endswith("="))))
 
 
+def _merged(urls: DataFrame) -> DataFrame:
+    """``urls`` with one token in place of those that always occur together where a rule decides.
+
+    Otherwise every such token would double the number of combinations. Only tokens frequent enough
+    to be mined matter, of which there are at most a URL's usual number over ``MIN_SUPPORT``.
+    """
+    ruled = urls.where("ruled IS NOT NULL")
+    row = F.xxhash64("page_id", "host", "path").cast("decimal(38,0)")
+    seen = ruled.select(row.alias("row"), F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count("*").alias("n"), F.sum("row").alias("rows")).where(F.col("n") >= MIN_SUPPORT * ruled.count())
+    same = seen.groupBy("n", "rows").agg(F.array_sort(F.collect_list("token")).alias("same")).where(F.size("same") > 1)
+    first = {token: tokens[0] for tokens, in same.select("same").collect() for token in tokens[1:]}
+    if not first:
+        return urls
+    names = F.create_map(*[F.lit(x) for pair in first.items() for x in pair])
+    return urls.withColumn("tokens", F.array_sort(F.array_distinct(F.transform(
+        "tokens", lambda t: F.coalesce(F.try_element_at(names, t), t)))))
+
+
 def mined_rules(urls: DataFrame) -> DataFrame:
     """Token combinations that predict a block: ``antecedent`` and the token it is indexed ``under``.
 
-    ``urls`` has ``tokens`` and ``ruled`` (the verdict of a given rule or null). A combination that
-    contains another one is dropped, since the shorter one matches wherever it does.
+    ``urls`` has ``tokens`` and ``ruled``, the verdict of a given rule; URLs without one teach nothing. A
+    combination that contains another one is dropped, since the shorter one matches wherever it does.
     """
-    items = urls.where(F.size("tokens") > 0).select(F.when(
+    items = urls.where((F.size("tokens") > 0) & F.col("ruled").isNotNull()).select(F.when(
         F.col("ruled") == "block", F.array_append("tokens", F.lit(BLOCKED))
     ).otherwise(F.col("tokens")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(items)
@@ -85,6 +104,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     ruled = parsed.withColumn("rule", F.coalesce(
         *[F.when(_fits(r), F.lit(r.host + r.path)) for r in ordered])).withColumn("ruled", F.coalesce(
             *[F.when(_fits(r), F.lit(r.verdict)) for r in ordered])).withColumn("tokens", _tokens())
+    ruled = _merged(ruled)
     index = mined_rules(ruled)
     # URLs with equal tokens are matched once.
     kinds = ruled.where("ruled IS NULL").select("tokens").distinct()

@@ -26,6 +26,13 @@ def usable(vectors: DataFrame, column: str = "embedding", keep: tuple[str, ...]
             .agg(F.min(row).alias("row")).select("vec_id", "row.*"))
 
 
+def whole_numbers(column: str, scale: int) -> Column:
+    """floor(``scale`` * x) of every component, as doubles."""
+    # Doubles from 2^53 on have no fraction, and floor would cut them off at a long's range.
+    return F.transform(F.col(column).cast("array<double>"), lambda x: F.when(
+        F.abs(x * scale) < 2**53, F.floor(x * scale).cast("double")).otherwise(x * scale))
+
+
 def in_blocks(vectors: DataFrame, queries: DataFrame, keys: list[str], rows: int = VECTORS,
               asks: int = QUERIES) -> tuple[DataFrame, DataFrame]:
     """Deal both sides of each key out to tasks of at most about ``rows`` and ``asks`` rows.
