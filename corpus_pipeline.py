@@ -15,7 +15,9 @@ from trawl.llm.common import stored, table
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents written in one of the languages that the labelled documents show."""
-    return language_id.identify(docs, language_id.train(docs)).where("lang_accepted").select(*docs.columns)
+    # Packed, so that columns of any name come through.
+    packed = docs.select("text", F.struct("*").alias("row"))
+    return language_id.identify(packed, language_id.train(docs)).where("lang_accepted").select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

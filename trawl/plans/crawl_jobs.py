@@ -121,6 +121,13 @@ def decode_results(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select(*cols)
 
 
+def quarantine_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every corrupt result message to a quarantine, with what is wrong with it."""
+    path = work_path(spark, "quarantine")
+    wire.quarantine(table(spark, folder, "result_queue")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_quarantine(decoded: DataFrame, path: str) -> None:
     """Write the corrupt result messages with their raw value and position."""
     wire.corrupt_results(decoded).select(
