@@ -17,7 +17,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 # What the network judges: runs of 16 or more characters of an encoded value, a digit among them.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+# An equals sign only ends a value, so the name before one is part of the context.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}")
 # Order of kinds at the same start; "model" marks what only the network finds.
 KINDS = ("assign", "access", "hex", "model")
 # The network reads windows of a candidate with this many characters before them; the windows of a
@@ -126,8 +127,8 @@ class CharacterNetwork:
 def train(scanned: DataFrame, sample: int = SAMPLE) -> CharacterNetwork | None:
     """A network from candidates, labelled by whether a fixed pattern found them.
 
-    About ``sample`` candidates of each label are used. Every finding is also shown without its
-    context, so the network does not lean on the words before it. A quarter of the sample sets the
+    About ``sample`` candidates of each label are used. Each is also shown behind the words
+    before another one, so the network does not lean on them alone. A quarter of the sample sets the
     threshold. Without candidates of both labels there is no network.
     """
     each = scanned.select("doc_id", F.explode("candidates").alias("one")).select(
@@ -137,12 +138,12 @@ def train(scanned: DataFrame, sample: int = SAMPLE) -> CharacterNetwork | None:
     if rows["known"].nunique() < 2:
         return None
     codes, labels = _codes(rows["window"].tolist()), rows["known"].to_numpy(dtype=float)
-    bare = codes.copy()
-    bare[:, :BEFORE] = ord(" ")
+    moved = codes.copy()
+    moved[:, :BEFORE] = codes[np.random.default_rng(3).permutation(len(codes)), :BEFORE]
     aside = np.arange(len(codes)) % 4 == 3
     network = CharacterNetwork()
-    network.fit(np.concatenate([codes[~aside], bare[~aside]]), np.tile(labels[~aside], 2))
-    network.calibrate(np.concatenate([codes[aside], bare[aside]]), np.tile(labels[aside], 2))
+    network.fit(np.concatenate([codes[~aside], moved[~aside]]), np.tile(labels[~aside], 2))
+    network.calibrate(np.concatenate([codes[aside], moved[aside]]), np.tile(labels[aside], 2))
     return network
 
 
