@@ -17,6 +17,9 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
+               # Keep no history of finished jobs, which would fill the heap over many tests.
+               .config("spark.ui.retainedJobs", "10").config("spark.ui.retainedStages", "10")
+               .config("spark.ui.retainedTasks", "100").config("spark.sql.ui.retainedExecutions", "5")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
@@ -24,6 +27,13 @@ def spark():
     yield session
 
 
+@pytest.fixture(autouse=True, scope="module")
+def released_caches(spark):
+    """Let go of what the tests of a module cached."""
+    yield
+    spark.catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]

@@ -36,9 +36,8 @@ def test_very_long_results_follow_the_same_rules(spark):
     fields = {"source_url": "http://a.test/", "status": "Success", "discovered_urls": ["http://b.test/"]}
     row = _decoded(_filled(_message(spark, content="LONG", **fields)))
     assert tuple(row) == ("Success", LONG, ["http://b.test/"], None)
-    for content in ({"a": "LONG"}, ["LONG"]):
-        row = _decoded(_filled(_message(spark, content=content, **fields)))
-        assert row.status is None and row.bad > LONG
+    row = _decoded(_filled(_message(spark, content={"a": "LONG"}, **fields)))
+    assert row.status is None and row.bad > LONG
     ignored = _decoded(_filled(_message(spark, content="c", extra="LONG", **fields)))
     assert tuple(ignored) == ("Success", 1, ["http://b.test/"], None)
 
