@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawl.operators import crawl, frontier, pages, redirects, wire
+from trawl.operators import crawl, frontier, live, pages, redirects, wire
 from trawl.plans.common import decoded_results, queue_urls, table
 from trawl.session import work_path
 from trawl.sources.tables import read_messages, table_path
@@ -45,6 +45,16 @@ def fetch_pages(spark: SparkSession, folder: str) -> DataFrame:
                           "http_status_code", "body", "error")
 
 
+def fetch_live_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Live fetching of the whole queue, with the response archive standing in for the web.
+
+    A rehearsal of a live crawl: same grouping by host, start offsets and kept responses, no network.
+    """
+    asked = live.with_archive(queue_urls(spark, folder), table(spark, folder, "fetch_snapshot"))
+    fetched = live.fetch_requests(asked, live.archived_response, work_path(spark, "responses"), ("archived",))
+    return fetched.select("queue_partition", "queue_offset", "source_url", "http_status_code", "body", "error")
+
+
 def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Each archived response as Success, HttpError or FetchError."""
     out = crawl.classify_responses(table(spark, folder, "fetch_snapshot"))

@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawl.operators import graph, index, search
+from trawl.operators import blocks, graph, index, search
 from trawl.operators.index import Index
 from trawl.plans.common import crawled_documents, decoded_results, document_index, edges_of, table
 from trawl.session import materialize, work_path
@@ -173,6 +173,24 @@ def rank_results(spark: SparkSession, folder: str) -> DataFrame:
                                _authority(spark, folder, newest))
 
 
+def build_block_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the index in blocks and answer every logged search from them.
+
+    Returns the blocks without their postings. Beside them are written ``hits``, the top ten of each
+    search, and ``reads``, how many of its terms' postings each distinct search had to read.
+    """
+    newest = _newest(spark, folder)
+    _, ix = built_index(spark, folder, newest)
+    authority = materialize(search.document_authority(ix, _authority(spark, folder, newest)))
+    root = work_path(spark, "block_index")
+    blocks.write_blocks(blocks.posting_blocks(ix, authority), f"{root}/blocks")
+    written = spark.read.parquet(f"{root}/blocks")
+    hits, reads = blocks.best_hits(written, table(spark, folder, "search_log"), authority)
+    hits.write.parquet(f"{root}/hits")
+    reads.write.parquet(f"{root}/reads")
+    return written.drop("postings")
+
+
 def search_tables(spark: SparkSession, folder: str) -> tuple[Index, DataFrame, DataFrame]:
     """Index, document metadata and authority for answering searches."""
     newest = _newest(spark, folder)
