@@ -64,3 +64,11 @@ def test_no_documents(spark):
     built = blocks.posting_blocks(ix, ranks)
     hits, reads = blocks.best_hits(built, spark.createDataFrame([(1, "a")], "query_id long, query string"), ranks)
     assert hits.collect() == [] and reads.collect() == []
+
+
+def test_logged_searches_get_the_same_scores(spark, sf001):
+    ix, _, authority = search_jobs.search_tables(spark, sf001)
+    authority = search.document_authority(ix, authority).persist()
+    queries = search_jobs.table(spark, sf001, "search_log")
+    hits, _ = blocks.best_hits(blocks.posting_blocks(ix, authority, size=8).persist(), queries, authority)
+    assert _values(hits.collect()) == _ranked(search.rank_results(ix, queries, authority).collect())
