@@ -96,3 +96,26 @@ def test_snippet_starts_before_the_first_query_term(spark):
     (hit,) = search.search(ix, meta, q, auth).collect()
     assert hit.snippet.split(" ")[:6] == ["w35", "w36", "w37", "w38", "w39", "needle"]
     assert len(hit.snippet.split(" ")) == 20
+
+
+def test_hits_over_many_blocks_equal_a_full_ranking(spark, monkeypatch):
+    """Blocks of a few documents and keys give the hits of scoring everything at once, without all matches."""
+    for name, size in (("DOCUMENTS", 7), ("KEYS", 3), ("CHUNK", 2)):
+        monkeypatch.setattr(search, name, size)
+    # Made-up texts; many share their words, so that scores tie.
+    texts = {f"d{i:02}": " ".join(f"w{i % m}" for m in (2, 3, 5)) + " all" * (i % 4) for i in range(50)}
+    ix = index.build_index(spark.createDataFrame(list(texts.items()), "doc_id string, text string"), F.col("text"))
+    fame = {f"d{i:02}": i % 7 / 10 for i in range(0, 50, 2)}
+    words = ["all", "w1", "w1 w2", "w0 all", "w4", "w3 w4 all", "none", "w2 none", ""]
+    queries = spark.createDataFrame(list(enumerate(words)), "query_id long, query string")
+    # One row per match is what the ranking must do without.
+    monkeypatch.setattr(search, "bm25_by_key", None)
+    hits = search.rank_results(ix, queries, spark.createDataFrame(list(fame.items()), "doc_id string, authority double"), k=4)
+    got = {(h.query_id, h.rank): (h.doc_id, pytest.approx(h.score)) for h in hits.collect()}
+    want = {}
+    for i, query in enumerate(words):
+        scores = _bm25(list(texts.items()), query)
+        blended = {d: round(0.8 * s / max(scores.values()) + 0.2 * fame.get(d, 0) / 0.6, 12) for d, s in scores.items()}
+        for rank, d in enumerate(sorted(blended, key=lambda d: (-blended[d], d))[:4], 1):
+            want[i, rank] = d, blended[d]
+    assert got == want
