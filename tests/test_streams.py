@@ -7,7 +7,9 @@ the batch job over the whole table.
 """
 
 import datetime as dt
+import inspect
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,9 +47,9 @@ def _rows(df, cols):
 def _run_twice(spark, scratch, streamed, sf001, job):
     add_next = _stage(spark, sf001, scratch, streamed)
     add_next()
-    job(spark, f"{scratch}/tables", root=f"{scratch}/job")
+    job(spark, f"{scratch}/tables", root=f"{scratch}/job", max_files_per_trigger=1)
     add_next()
-    return job(spark, f"{scratch}/tables", root=f"{scratch}/job")
+    return job(spark, f"{scratch}/tables", root=f"{scratch}/job", max_files_per_trigger=1)
 
 
 def test_crawl_stream_equals_batch(spark, sf001, scratch):
@@ -81,7 +83,8 @@ def test_newest_result_takes_back_links(spark, scratch):
             f"{scratch}/tables/result_queue.parquet")
 
     def edges():
-        got = link_stream.link_graph_stream(spark, f"{scratch}/tables", root=f"{scratch}/job", compact_every=2)
+        got = link_stream.link_graph_stream(spark, f"{scratch}/tables", root=f"{scratch}/job", compact_every=2,
+                                            max_files_per_trigger=1)
         return {(r.src[-1], r.dst[-1]) for r in got.collect()}
 
     a, b, c, x = (f"http://h.test/{k}" for k in "abcx")
@@ -153,7 +156,7 @@ def test_replaying_every_batch_leaves_the_page_table_unchanged(spark, sf001, scr
                                               max_files_per_trigger=2)
     cols = ["source_url", "content", "http_status_code", "fetched_at", "seq"]
     before = _rows(first, cols)
-    replayed = store_stream.store_results_stream(spark, tables, root=f"{scratch}/job",
+    replayed = store_stream.store_results_stream(spark, tables, root=f"{scratch}/job", max_files_per_trigger=1,
                                                  checkpoint=f"{scratch}/second-checkpoint")
     assert _rows(replayed, cols) == before == _rows(crawl_jobs.store_results(spark, sf001), cols)
 
@@ -172,3 +175,17 @@ def test_queue_read_as_a_stream_gives_every_row(spark, sf001, scratch):
     as_text = lambda df: sorted(repr(tuple(r)) for r in df.select(*cols).collect())
     got = as_text(spark.read.parquet(f"{scratch}/copy"))
     assert got == as_text(read_messages(spark, table_path(sf001, "url_queue")))
+
+
+def test_small_files_share_a_batch(spark, sf0001, scratch):
+    log = spark.read.parquet(f"{sf0001}/queue_log.parquet")
+    log.repartition(4).write.parquet(f"{scratch}/tables/queue_log.parquet")
+    metrics_stream.queue_throughput_stream(spark, f"{scratch}/tables", root=f"{scratch}/job")
+    assert [f for f in os.listdir(f"{scratch}/job/checkpoint/commits") if f.isdigit()] == ["0"]
+
+
+@pytest.mark.parametrize("job", [
+    metrics_stream.queue_throughput_stream,
+])
+def test_batches_are_bounded_by_bytes_unless_files_are_asked_for(job):
+    assert inspect.signature(job).parameters["max_files_per_trigger"].default is None
