@@ -188,6 +188,7 @@ def test_small_files_share_a_batch(spark, sf0001, scratch):
     metrics_stream.queue_throughput_stream,
     metrics_stream.crawl_status_rates_stream,
     frontier_stream.frontier_stream,
+    index_stream.index_results_stream,
 ])
 def test_batches_are_bounded_by_bytes_unless_files_are_asked_for(job):
     assert inspect.signature(job).parameters["max_files_per_trigger"].default is None
