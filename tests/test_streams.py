@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trawl import schemas
 from trawl.plans import crawl_jobs, frontier_jobs, graph_jobs, queue_jobs, search_jobs
 from trawl.streaming import (crawl_stream, frontier_stream, index_stream, link_stream,
-                             metrics_stream, store_stream)
+                             metrics_stream, search_stream, store_stream)
 
 STATIC = ["url_queue", "fetch_snapshot", "result_queue", "crawled_pages", "seen_urls",
           "robots_txt", "seed_list", "search_log", "queue_log"]
@@ -189,6 +189,7 @@ def test_small_files_share_a_batch(spark, sf0001, scratch):
     metrics_stream.crawl_status_rates_stream,
     frontier_stream.frontier_stream,
     index_stream.index_results_stream,
+    search_stream.search_stream,
 ])
 def test_batches_are_bounded_by_bytes_unless_files_are_asked_for(job):
     assert inspect.signature(job).parameters["max_files_per_trigger"].default is None
