@@ -12,7 +12,7 @@ from trawl.streaming.runner import run_available
 
 
 def crawl_queue_stream(spark: SparkSession, folder: str, root: str | None = None,
-                       max_files_per_trigger: int = 1, kafka_servers: str | None = None,
+                       max_files_per_trigger: int | None = None, kafka_servers: str | None = None,
                        results_topic: str = "crawl-results") -> DataFrame:
     """Crawl the URL queue as a stream and publish keyed JSON results.
 
