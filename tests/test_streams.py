@@ -191,6 +191,7 @@ def test_small_files_share_a_batch(spark, sf0001, scratch):
     index_stream.index_results_stream,
     search_stream.search_stream,
     crawl_stream.crawl_queue_stream,
+    link_stream.link_graph_stream,
 ])
 def test_batches_are_bounded_by_bytes_unless_files_are_asked_for(job):
     assert inspect.signature(job).parameters["max_files_per_trigger"].default is None

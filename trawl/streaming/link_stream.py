@@ -20,7 +20,7 @@ def page_links(spark: SparkSession, root: str) -> ChangeLog:
 
 
 def link_graph_stream(spark: SparkSession, folder: str, root: str | None = None,
-                      max_files_per_trigger: int = 1, compact_every: int = 50) -> DataFrame:
+                      max_files_per_trigger: int | None = None, compact_every: int = 50) -> DataFrame:
     """Apply every micro-batch of results to the link graph and return its edges.
 
     A page's edges are those of its newest valid result, so a new result takes back the links that

@@ -17,7 +17,7 @@ COLUMNS = ("source_url string, content string, http_status_code int, fetched_at
 
 
 def store_results_stream(spark: SparkSession, folder: str, root: str | None = None,
-                         max_files_per_trigger: int = 1, compact_every: int = 50,
+                         max_files_per_trigger: int | None = None, compact_every: int = 50,
                          checkpoint: str | None = None) -> DataFrame:
     """Merge every micro-batch of results into the page table and return it.
 
