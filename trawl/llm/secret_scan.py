@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trawl.llm.common import in_small_batches, sampled, stored
+from trawl.llm.common import in_small_batches, stored
+from trawl.session import materialize
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
@@ -24,8 +25,8 @@ KINDS = ("assign", "access", "hex", "model")
 # The network reads windows of a candidate with this many characters before them; the windows of a
 # long one overlap, and the last reaches into the text behind it.
 BEFORE, LENGTH, STEP, BEHIND = 24, 72, 32, 8
-# Labelled candidates of each label that it is trained on.
-SAMPLE = 2000
+# Candidates that one task learns from before more tasks share the work, and tasks at most.
+SHARE, TASKS = 4000, 64
 FILTERS, WIDTH = 16, 5
 EPOCHS, BATCH, RATE = 12, 64, 0.01
 # Share of the labelled findings set aside that the threshold must let through.
@@ -86,6 +87,8 @@ class CharacterNetwork:
         self.out = draw.normal(0, 0.3, FILTERS)
         self.shift = 0.0
         self.scale, self.threshold = 1.0, 0.5
+        # Candidates that a pass learns from.
+        self.learnt_from = 0
 
     def _forward(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         steps = LENGTH - WIDTH + 1
@@ -94,56 +97,96 @@ class CharacterNetwork:
         top = np.maximum(np.take_along_axis(maps, at[:, None], axis=1)[:, 0], 0)
         return top @ self.out + self.shift, top, at
 
-    def fit(self, codes: np.ndarray, labels: np.ndarray, seed: int = 7) -> None:
-        """Gradient descent on the logistic loss."""
-        draw = np.random.default_rng(seed)
-        for _ in range(EPOCHS):
-            for rows in np.array_split(draw.permutation(len(codes)), len(codes) // BATCH + 1):
-                own = codes[rows]
-                logit, top, at = self._forward(own)
-                slope = 1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels[rows]
-                inner = slope[:, None] * self.out * (top > 0)
-                self.out -= RATE * slope @ top
-                self.shift -= RATE * slope.sum()
-                self.bias -= RATE * inner.sum(axis=0)
-                for k in range(WIDTH):
-                    seen = np.take_along_axis(own, at + k, axis=1)
-                    np.subtract.at(self.filters[k], (seen, np.arange(FILTERS)), RATE * inner)
+    def learn(self, codes: np.ndarray, labels: np.ndarray, draw: np.random.Generator) -> None:
+        """One pass of gradient descent on the logistic loss."""
+        for rows in np.array_split(draw.permutation(len(codes)), len(codes) // BATCH + 1):
+            own = codes[rows]
+            logit, top, at = self._forward(own)
+            slope = 1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels[rows]
+            inner = slope[:, None] * self.out * (top > 0)
+            self.out -= RATE * slope @ top
+            self.shift -= RATE * slope.sum()
+            self.bias -= RATE * inner.sum(axis=0)
+            for k in range(WIDTH):
+                seen = np.take_along_axis(own, at + k, axis=1)
+                np.subtract.at(self.filters[k], (seen, np.arange(FILTERS)), RATE * inner)
+
+    def weights(self) -> np.ndarray:
+        return np.concatenate([self.filters.ravel(), self.bias, self.out, [self.shift]])
+
+    def set_weights(self, weights: np.ndarray) -> None:
+        filters, self.bias, self.out, shift = np.split(weights, np.cumsum([self.filters.size, FILTERS, FILTERS]))
+        self.filters, self.shift = filters.reshape(self.filters.shape), float(shift[0])
+
+    def logit(self, codes: np.ndarray) -> np.ndarray:
+        return self._forward(codes)[0]
 
     def probability(self, codes: np.ndarray) -> np.ndarray:
         """Calibrated probability that a candidate is a secret."""
         return 1 / (1 + np.exp(-np.clip(self._forward(codes)[0] * self.scale, -30, 30)))
 
-    def calibrate(self, codes: np.ndarray, labels: np.ndarray) -> None:
-        """Fit the scale of the logits, then the highest threshold with the wanted recall."""
-        logit = self._forward(codes)[0]
-        scales = 2.0 ** np.arange(-6, 3)
-        self.scale = float(min(scales, key=lambda s: np.mean(
-            np.logaddexp(0, s * logit) - labels * s * logit)))
-        if labels.any():
-            self.threshold = float(np.quantile(self.probability(codes)[labels > 0], 1 - RECALL))
+
+def _shown(rows: pd.DataFrame, draw: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Each candidate as it stands and behind the words before another one, with its label."""
+    codes = _codes(rows["window"].tolist())
+    moved = codes.copy()
+    moved[:, :BEFORE] = codes[draw.permutation(len(codes)), :BEFORE]
+    return np.concatenate([codes, moved]), np.tile(rows["known"].to_numpy(dtype=float), 2)
 
 
-def train(scanned: DataFrame, sample: int = SAMPLE) -> CharacterNetwork | None:
-    """A network from candidates, labelled by whether a fixed pattern found them.
+def train(scanned: DataFrame) -> CharacterNetwork | None:
+    """A network from all candidates, labelled by whether a fixed pattern found them.
 
-    About ``sample`` candidates of each label are used. Each is also shown behind the words
-    before another one, so the network does not lean on them alone. A quarter of the sample sets the
-    threshold. Without candidates of both labels there is no network.
+    Each is also shown behind the words before another one, so the network does not lean on them
+    alone. In every pass each task learns from its share of the candidates, and the networks of all
+    tasks are averaged. A quarter of the candidates is set aside and sets the scale and the threshold.
+    Without candidates of both labels there is no network.
     """
     each = scanned.select("doc_id", F.explode("candidates").alias("one")).select(
-        F.xxhash64("doc_id", "one.start").alias("doc_id"), F.col("one.windows")[0].alias("window"),
+        F.xxhash64("doc_id", "one.start").alias("place"), F.col("one.windows")[0].alias("window"),
         F.col("one.known").cast("int").alias("known"))
-    rows = sampled(each, "known", sample)
-    if rows["known"].nunique() < 2:
+    count, labels = each.agg(F.count("*"), F.count_distinct("known")).first()
+    if labels < 2:
         return None
-    codes, labels = _codes(rows["window"].tolist()), rows["known"].to_numpy(dtype=float)
-    moved = codes.copy()
-    moved[:, :BEFORE] = codes[np.random.default_rng(3).permutation(len(codes)), :BEFORE]
-    aside = np.arange(len(codes)) % 4 == 3
+    tasks = min(TASKS, -(-count // SHARE))
+    each = materialize(each.repartition(tasks, "place").sortWithinPartitions("place", "window"))
+    aside = F.pmod("place", F.lit(4)) == 3
     network = CharacterNetwork()
-    network.fit(np.concatenate([codes[~aside], moved[~aside]]), np.tile(labels[~aside], 2))
-    network.calibrate(np.concatenate([codes[aside], moved[aside]]), np.tile(labels[aside], 2))
+
+    def one_pass(batches: Iterator[pd.DataFrame], number: int) -> Iterator[pd.DataFrame]:
+        draw, seen = np.random.default_rng(number), 0
+        for rows in batches:
+            if len(rows):
+                network.learn(*_shown(rows, draw), draw)
+                seen += len(rows)
+        if seen:
+            yield pd.DataFrame({"seen": [seen], "weights": [network.weights()]})
+
+    for number in range(EPOCHS):
+        learnt = each.where(~aside).mapInPandas(
+            lambda batches, number=number: one_pass(batches, number), "seen long, weights array<double>").toPandas()
+        network.learnt_from = int(learnt["seen"].sum())
+        if len(learnt):
+            network.set_weights(np.average(np.stack(learnt["weights"]), axis=0, weights=learnt["seen"]))
+
+    def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        draw = np.random.default_rng(EPOCHS)
+        for rows in batches:
+            if len(rows):
+                codes, known = _shown(rows, draw)
+                yield pd.DataFrame({"logit": network.logit(codes), "known": known})
+
+    logits = materialize(each.where(aside).mapInPandas(judged, "logit double, known double"))
+    scales = [2.0 ** power for power in range(-6, 3)]
+    # Rounded down, so that few different values are left to order.
+    low = F.percentile(F.when(F.col("known") > 0, F.floor(F.col("logit") * 1000) / 1000), F.lit(1 - RECALL))
+    *losses, least = logits.agg(*[F.avg(
+        F.greatest(F.lit(0.0), s * F.col("logit")) + F.log1p(F.exp(-F.abs(s * F.col("logit"))))
+        - F.col("known") * s * F.col("logit")) for s in scales], low).first()
+    if losses[0] is not None:
+        network.scale = scales[int(np.argmin(losses))]
+    if least is not None:
+        network.threshold = float(1 / (1 + np.exp(-np.clip(least * network.scale, -30, 30))))
     return network
 
 
