@@ -71,6 +71,12 @@ def test_vectors_at_the_limit_share_a_cell():
     assert np.mean(missed) < 0.002
 
 
+def test_unlike_vectors_hardly_ever_share_a_cell():
+    x = np.random.default_rng(6).normal(size=(2000, 64))
+    _, sizes = np.unique(lattice_links._cells(x / np.linalg.norm(x, axis=1, keepdims=True), 0.95), return_counts=True)
+    assert (sizes * (sizes - 1) / 2).sum() < 0.002 * len(x) * (len(x) - 1) / 2
+
+
 def test_lattice_points_are_the_nearest():
     assert len({tuple(s) for s in lattice_links.STEPS.tolist()}) == 240
     x = np.random.default_rng(4).normal(size=(200, 8))

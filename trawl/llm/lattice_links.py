@@ -26,7 +26,8 @@ BITS = 128
 # Vectors whose cells are computed together, and vectors that one task compares exactly.
 CHUNK, COMPARED = 512, 8192
 
-ODD = np.arange(1, 8 * POINTS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
+# Factors that number cells by their coordinates. Multiples of one another would give far cells the same number.
+ODD = mix(np.arange(1, 8 * POINTS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def shortest_steps() -> np.ndarray:
