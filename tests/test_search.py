@@ -51,6 +51,16 @@ def test_bm25_matches_brute_force(spark, corpus):
     assert not any(i in (3, 4, 5) for i, _ in got)
 
 
+def test_other_terms_are_dropped_before_postings_are_counted(spark, corpus):
+    whole = index.build_index(corpus, F.col("text"))
+    keyed = search.query_keys(spark.createDataFrame([(1, "cat dog"), (2, "zzz")], "query_id long, query string"))
+    some = index.for_terms(whole, search.key_terms(keyed))
+    assert {r.term for r in some.postings.collect()} == {"cat", "dog"} == {r.term for r in some.term_stats.collect()}
+    assert sorted(search.bm25_by_key(some, keyed).collect()) == sorted(search.bm25_by_key(whole, keyed).collect())
+    plan = some.postings._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join LeftSemi")
+
+
 def test_final_sigma_and_empty_documents_count(spark, corpus):
     ix = index.build_index(corpus, F.col("text"))
     assert ix.corpus_stats.first()["n_docs"] == 6
