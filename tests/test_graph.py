@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from trawl.operators import graph
+from trawl.session import materialize
 
 
 def _pagerank_numpy(nodes, edges, d=0.85, iters=10):
@@ -69,3 +70,15 @@ def test_degrees_sum_to_edge_count(spark):
     deg = graph.link_degrees(edges).collect()
     assert sum(r.out_degree for r in deg) == 4 and sum(r.in_degree for r in deg) == 4
     assert {r.url: (r.out_degree, r.in_degree) for r in deg}["b"] == (1, 2)
+
+
+def test_plans_do_not_grow_with_the_steps(spark, monkeypatch):
+    sizes = []
+
+    def noted(df):
+        sizes.append(len(df._jdf.queryExecution().toString()))
+        return materialize(df)
+
+    monkeypatch.setattr(graph, "materialize", noted)
+    _run(spark, ["a", "b", "c"], [("a", "b"), ("b", "c"), ("c", "a")], iterations=6)
+    assert max(sizes) < 200_000, sizes
