@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from trawl import schemas
 from trawl.operators import crawl, wire
+from trawl.plans import frontier_jobs
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -151,3 +152,22 @@ def test_live_fetch_with_a_fetch_function(spark):
     assert out["https://a.test/"].discovered_urls == ["https://a.test/b"]
     assert out["HTTPS://A.TEST/b"].status == "HttpError"
     assert out["https://c.test/"].error == "Request error: connection refused"
+
+
+def test_archived_links_are_those_of_the_newest_answer(spark):
+    snap = _snapshot(spark, [("https://a.test/", 200, "<a href='/old'>x</a>", None),
+                             ("HTTPS://A.test", 200, "<a href='/new'>x</a><a href='b'>y</a>", None),
+                             ("https://b.test/", 200, "<a href='/x'>x</a>", None), ("https://b.test/", 404, "<a href='/y'>y</a>", None),
+                             ("https://c.test/", None, None, "timed out"), ("nonsense", 200, "", None)])
+    found = crawl.archived_links(snap)
+    assert {r.url: (r.http_status_code, r.error, r.discovered_urls) for r in found.collect()} == {
+        "https://a.test/": (200, None, ["https://a.test/b", "https://a.test/new"]),
+        "https://b.test/": (404, None, None), "https://c.test/": (None, "timed out", None)}
+
+
+def test_rounds_move_no_bodies(spark, sf0001, monkeypatch):
+    def moved(*args):
+        raise AssertionError("bodies were joined to URLs")
+
+    monkeypatch.setattr(crawl, "archived_answers", moved)
+    assert not frontier_jobs.crawl_rounds(spark, sf0001, rounds=1).isEmpty()
