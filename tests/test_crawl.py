@@ -171,3 +171,14 @@ def test_rounds_move_no_bodies(spark, sf0001, monkeypatch):
 
     monkeypatch.setattr(crawl, "archived_answers", moved)
     assert not frontier_jobs.crawl_rounds(spark, sf0001, rounds=1).isEmpty()
+
+
+def test_pages_go_to_python_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "10000")
+    try:
+        crawl.with_links(_snapshot(spark, [("https://a.test/", 200, "", None)]))
+        assert int(spark.conf.get(name)) <= 1000
+    finally:
+        spark.conf.set(name, before)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.models import BPE
 
-from trawl.llm.common import in_small_batches
+from trawl.session import in_small_batches
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Words remembered by one Python worker before the table starts anew.

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from trawl.session import work_path
 
-# Rows sent to a Python worker at once.
-BATCH_ROWS = 1000
 # Values of a label for which a sample is drawn at most.
 GROUPS = 200
 
@@ -19,19 +17,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def in_small_batches(texts: DataFrame) -> DataFrame:
-    """``texts``, in a session that sends at most ``BATCH_ROWS`` rows at once to Python.
-
-    Rows here hold whole texts, and both Spark and the Python workers keep a batch in memory. The
-    session's setting stays lowered, as the rows are only sent when a result is asked for.
-    """
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    conf = texts.sparkSession.conf
-    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
-        conf.set(name, str(BATCH_ROWS))
-    return texts
-
-
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 

@@ -10,8 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawl.llm.common import in_small_batches, sample_of_each, stored
+from trawl.llm.common import sample_of_each, stored
 from trawl.llm.shingles import mix
+from trawl.session import in_small_batches
 
 UNKNOWN = "und"
 ORDER = 4

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from trawl.llm.common import components, in_small_batches, stored
+from trawl.llm.common import components, stored
 from trawl.llm.groups import close_members, dealt
 from trawl.llm.shingles import mix, shingle_set, super_minhash
+from trawl.session import in_small_batches
 
 # Two sets that are just similar enough share no band with a probability below this.
 MISSED = 0.0001

@@ -13,8 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trawl.llm.common import in_small_batches, sample_of_each
+from trawl.llm.common import sample_of_each
 from trawl.llm.shingles import shingle_set
+from trawl.session import in_small_batches
 
 # Insults that count without any labelled text, all of the same weight.
 INSULTS = ("bastard", "clown", "cretin", "disgusting", "dumbass", "filth", "idiot", "imbecile",
