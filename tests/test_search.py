@@ -51,6 +51,20 @@ def test_bm25_matches_brute_force(spark, corpus):
     assert not any(i in (3, 4, 5) for i, _ in got)
 
 
+def test_bm25_rows_do_not_move_once_they_are_scored(spark, corpus, monkeypatch):
+    monkeypatch.setattr(search, "DOCUMENTS", 2)
+    monkeypatch.setattr(search, "KEYS", 2)
+    monkeypatch.setattr(search, "TOGETHER", 2)
+    asked = {1: "cat dog", 2: "the", 3: "The", 4: "on a mat 42", 5: "zzz"}
+    scores = search.bm25(index.build_index(corpus, F.col("text")),
+                         spark.createDataFrame(list(asked.items()), "query_id long, query string"))
+    want = {(i, d): pytest.approx(s, rel=1e-9) for i, q in asked.items() for d, s in _bm25(DOCS, q).items()}
+    rows = scores.collect()
+    assert len(rows) == len(want) and {(r.query_id, r.doc_id): r.bm25 for r in rows} == want
+    # Nothing but the scoring of a block is left to do with its rows.
+    assert scores._jdf.queryExecution().optimizedPlan().nodeName().startswith("FlatMapGroups")
+
+
 def test_other_terms_are_dropped_before_postings_are_counted(spark, corpus):
     whole = index.build_index(corpus, F.col("text"))
     keyed = search.query_keys(spark.createDataFrame([(1, "cat dog"), (2, "zzz")], "query_id long, query string"))
