@@ -215,7 +215,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             yield pd.Series([[("model", c["start"], c["end"]) for c in row
                               if any([next(hits) for _ in c["windows"]]) and not c["known"]] for row in rows])
 
-    added = F.pandas_udf(judge, f"array<{SPAN}>")("candidates")
+    # Marked so that a filter on the spans does not judge all candidates once more, in a second Python worker.
+    added = F.pandas_udf(judge, f"array<{SPAN}>").asNondeterministic()("candidates")
     by_start = F.array_sort(F.concat("base", "added"), lambda a, b: F.when(
         a["start"] != b["start"], a["start"] - b["start"]).otherwise(_rank(a) - _rank(b)))
     return scanned.withColumn("added", added).select("doc_id", "base", by_start.alias("spans"))
